@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.sources.storage import shared_root
+
 STORE_COLUMNS = ("row_key", "product_id", "count", "window_start", "window_end")
 QUALIFIERS = ("m:product_id", "m:count", "m:window_start", "m:window_end")
 PARTITION = "end_hour"
@@ -94,7 +96,10 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def upsert(spark: SparkSession, path: str, alerts: DataFrame) -> None:
     """Write ``alerts`` (store columns) into the store at ``path``, whole rows,
     the last write per key winning; only the touched hours are rewritten."""
+    shared_root(spark)
     new_rows = _with_partition(alerts.select(*STORE_COLUMNS)).dropDuplicates(["row_key"])
+    if new_rows.isEmpty():
+        return
     touched = new_rows.select(PARTITION).distinct()
     stored = spark.read.parquet(path)
     kept = stored.join(touched, PARTITION, "left_semi").join(
