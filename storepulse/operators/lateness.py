@@ -13,7 +13,9 @@ arrival order (balanced by sampling, so a burst or a hot product cannot
 overload one task); each range reports its own maximum; an exclusive prefix
 maximum over those few per-range values is joined back (its size is the
 number of ranges, a setting, not the data); and each range finishes its own
-running maximum locally.
+running maximum locally. The range split is checkpointed to the shared
+folder, which fixes it for every use and lets a lost executor's work be
+recomputed from stable input.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from storepulse.operators.windows import (
     WINDOW_SLIDE_MS,
     assign_windows,
 )
+from storepulse.sources.storage import shared_root
 
 ARRIVAL_ORDER = ("arrival_time", "line_id")
 
@@ -41,11 +44,17 @@ def with_prior_max(events: DataFrame, ranges: int | None = None) -> DataFrame:
 
     ``events`` needs ``arrival_time``, ``line_id`` and ``event_time``.
     """
-    n = ranges or _range_count(events.sparkSession)
+    spark = events.sparkSession
+    shared_root(spark)
+    n = ranges or _range_count(spark)
+    # Range bounds come from sampling, which Spark may redo differently for
+    # each use of the frame; checkpointing fixes each event's range once (and
+    # cuts the lineage) so both uses below see the same split.
     ranged = (
         events.withColumn("_ms", F.unix_millis("event_time"))
         .repartitionByRange(n, *ARRIVAL_ORDER)
         .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     per_range = ranged.groupBy("_range").agg(F.max("_ms").alias("_range_max"))
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -68,7 +68,7 @@ def register_table(
     location = f" LOCATION '{database_dir}'" if database_dir else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
     name = qualified_name(database, table)
-    if spark.catalog.tableExists(table, database) and not _same_folder(
+    if spark.catalog.tableExists(f"{database}.{table}") and not _same_folder(
         _location(spark, name), table_dir
     ):
         spark.sql(f"DROP TABLE {name}")

@@ -1,0 +1,101 @@
+"""The batch jobs against straightforward Python versions on the smallest tables."""
+
+import datetime as dt
+
+import pyarrow.parquet as pq
+import pytest
+
+from storepulse.plans import daily, events, trends
+
+import reference_impl as ref
+
+
+def _utc(ts):
+    return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
+
+
+@pytest.fixture(scope="module")
+def raw(small_dir):
+    lines = pq.read_table(f"{small_dir}/event_lines.parquet").to_pylist()
+    backfill = pq.read_table(f"{small_dir}/backfill_lines.parquet").to_pylist()
+    return lines, backfill
+
+
+def _effective_backfill(backfill):
+    latest = {}
+    for r in backfill:
+        k = (r["file_name"], r["target_hour"])
+        latest[k] = max(latest.get(k, r["load_id"]), r["load_id"])
+    seen, out = set(), []
+    for r in backfill:
+        if r["load_id"] == latest[(r["file_name"], r["target_hour"])] and (r["load_id"], r["line_no"]) not in seen:
+            seen.add((r["load_id"], r["line_no"]))
+            out.append(r)
+    return out
+
+
+def test_daily_metrics_all_days(spark, small_dir, raw):
+    lines, backfill = raw
+    by_day = [(_utc(r["arrival_time"]).date().isoformat(), r["line"]) for r in lines]
+    by_day += [(_utc(r["target_hour"]).date().isoformat(), r["line"]) for r in _effective_backfill(backfill)]
+    expected = ref.daily_rows(by_day)
+    got = {
+        (r.reference_date, r.product_id, r.category): (
+            r.clicks, r.add_to_cart, r.purchases, r.units_sold, r.revenue, r.conversion_rate_pct
+        )
+        for r in daily.daily_metrics_all_days(spark, small_dir).collect()
+    }
+    assert got == expected
+
+
+def test_parse_events_counts(spark, small_dir, raw):
+    lines, _ = raw
+    expected = {r["line_id"]: ref.decode(r["line"]) for r in lines}
+    expected = {k: v for k, v in expected.items() if v is not None}
+    got = {r.line_id: {f: r[f] for f in ref.FIELDS} for r in events.parse_events(spark, small_dir).collect()}
+    assert got == expected
+
+
+def test_trend_counts_and_laws(spark, small_dir, raw):
+    lines, _ = raw
+    eng = ref.engagement([(r["line_id"], _utc(r["arrival_time"]), r["line"]) for r in lines])
+    expected = ref.window_counts(eng)
+    got = {
+        (r.product_id, _ms(r.window_start), _ms(r.window_end)): r["count"]
+        for r in trends.trend_counts(spark, small_dir).collect()
+    }
+    assert got == dict(expected)
+    assert sum(got.values()) == 4 * len(eng)
+    tumbling = trends.trend_counts_tumbling(spark, small_dir).collect()
+    assert sum(r["count"] for r in tumbling) == len(eng)
+
+
+def _ms(ts):
+    return int(_utc(ts).timestamp() * 1000)
+
+
+def test_late_pairs_match_arrival_order_rule(spark, mid_dir):
+    lines = pq.read_table(f"{mid_dir}/event_lines.parquet").to_pylist()
+    eng = ref.engagement([(r["line_id"], _utc(r["arrival_time"]), r["line"]) for r in lines])
+    expected = ref.late_pairs(eng)
+    got = {(r.line_id, _ms(r.window_start)) for r in trends.drop_late_events(spark, mid_dir).collect()}
+    assert got == expected
+    summary = trends.late_data_summary(spark, mid_dir).collect()
+    assert sum(r.late_pairs for r in summary) == len(expected)
+    on_time = {
+        (r.product_id, _ms(r.window_start)): r["count"]
+        for r in trends.trend_counts_on_time(spark, mid_dir).collect()
+    }
+    full = ref.window_counts(eng)
+    assert all(on_time[(p, s)] <= full[(p, s, e)] for (p, s, e) in full if (p, s) in on_time)
+    assert sum(on_time.values()) == 4 * len(eng) - len(expected)
+
+
+def test_lateness_does_not_depend_on_range_count(spark, mid_dir):
+    from storepulse.operators import lateness, windows
+    from storepulse.sources.tables import event_lines
+
+    eng = windows.engagement_events(event_lines(spark, mid_dir), keep=("line_id", "arrival_time"))
+    one = {(r.line_id, r.prior_max_ms) for r in lateness.with_prior_max(eng, ranges=1).collect()}
+    many = {(r.line_id, r.prior_max_ms) for r in lateness.with_prior_max(eng, ranges=13).collect()}
+    assert one == many
