@@ -7,6 +7,7 @@ name. Writers replace whole dates and leave all others untouched.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,24 +97,22 @@ def described_columns(spark: SparkSession, name: str) -> DataFrame:
 def overwrite_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: Iterable[str]) -> None:
     """Replace the rows of each date in ``dates`` by the rows of ``metrics`` for it.
 
-    Dates with new rows are replaced by one dynamic partition overwrite; a
-    date left without rows is cleared by a static overwrite of its partition
-    with an empty selection, so stale rows never survive a rewrite.
+    Each date's partition is first cleared by a static overwrite with an empty
+    selection (no data is computed for that), then all new rows are written in
+    one dynamic partition overwrite, so the metrics are computed once and a
+    date left without rows keeps no stale rows. Other dates are untouched.
     """
-    wanted = sorted(set(dates))
-    rows = metrics.select(*METRIC_COLUMNS).where(F.col("reference_date").isin(*wanted))
-    with_rows = {r[0] for r in rows.select("reference_date").distinct().collect()}
-    if with_rows:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .insertInto(name.replace("`", ""))
-        )
+    wanted = sorted({dt.date.fromisoformat(d).isoformat() for d in dates})
     data_cols = ", ".join(c for c in METRIC_COLUMNS if c != "reference_date")
     for day in wanted:
-        if day not in with_rows:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (reference_date = '{day}') "
-                f"SELECT {data_cols} FROM {name} WHERE false"
-            )
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {name} PARTITION (reference_date = '{day}') "
+            f"SELECT {data_cols} FROM {name} WHERE false"
+        )
+    rows = metrics.select(*METRIC_COLUMNS).where(F.col("reference_date").isin(*wanted))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .insertInto(name.replace("`", ""))
+    )
     recover_partitions(spark, name)
