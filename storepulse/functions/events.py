@@ -77,15 +77,20 @@ def _wrapped_schema(fields: Sequence[str], types: Mapping[str, T.DataType]) -> T
     return T.ArrayType(struct)
 
 
-def _parse(
+def parse_wrapped(
     line: Column, fields: Sequence[str], types: Mapping[str, T.DataType] | None = None
-) -> tuple[Column, Column]:
+) -> Column:
+    """The raw parse: an array whose first element holds ``fields`` and whose
+    second is the end marker when ``line`` is exactly one JSON value."""
     schema = _wrapped_schema(fields, types or {})
-    parsed = F.from_json(F.concat(F.lit("["), line, F.lit(_END_ELEMENT)), schema, _JSON_OPTIONS)
-    is_object = F.coalesce(
+    return F.from_json(F.concat(F.lit("["), line, F.lit(_END_ELEMENT)), schema, _JSON_OPTIONS)
+
+
+def wrapped_is_object(parsed: Column) -> Column:
+    """True when a :func:`parse_wrapped` result comes from one JSON object."""
+    return F.coalesce(
         (F.size(parsed) == 2) & parsed[1][_END_KEY] & parsed[0].isNotNull(), F.lit(False)
     )
-    return parsed[0], is_object
 
 
 def decode_event(
@@ -97,33 +102,63 @@ def decode_event(
 
     Fields are text unless ``types`` names a type for them; a typed field is
     null when the JSON value does not have that type (for example BIGINT is
-    set only for JSON integers). Only the named fields are extracted, so
-    narrow readers (the live job needs four fields) skip the rest of a line.
+    set only for JSON integers). Meant for single use in an expression; to
+    decode a table use :func:`decode_lines`, which parses each line once.
     """
-    body, is_object = _parse(line, fields, types)
-    return F.when(is_object, F.struct(*[body[f].alias(f) for f in fields]))
+    parsed = parse_wrapped(line, fields, types)
+    return F.when(wrapped_is_object(parsed), F.struct(*[parsed[0][f].alias(f) for f in fields]))
 
 
-def with_events(
+def decode_lines(
     df: DataFrame,
     line_col: str = "line",
     fields: Sequence[str] = EVENT_FIELDS,
     keep: Sequence[str] = (),
+    types: Mapping[str, T.DataType] | None = None,
+    typed_copies: Mapping[str, T.DataType] | None = None,
+    only_events: bool = True,
 ) -> DataFrame:
-    """Keep the lines of ``df`` that are events, with one text column per field.
+    """Decode the lines of ``df``: ``keep`` columns plus one column per field.
+
+    ``typed_copies`` adds ``<field>_value`` columns read with the given JSON
+    type from a second parse (null when the value has another type). With
+    ``only_events=False`` every line is kept and ``is_event`` tells which
+    lines are one JSON object.
 
-    ``keep`` lists input columns carried along (for example ``line_id``).
-    The decoded struct is materialised once so the parse is not repeated.
+    The parse is computed once in a projection and its fields are unpacked
+    by a generator (``inline`` of a one-element array). Filters and
+    projections are not pushed through a generator, so the optimizer cannot
+    copy the parse into every later reference of a field.
     """
-    decoded = df.select(*keep, decode_event(F.col(line_col), fields).alias("_event"))
-    return decoded.where(F.col("_event").isNotNull()).select(
-        *keep, *[F.col("_event")[f].alias(f) for f in fields]
-    )
+    cols = [F.col(k) for k in keep]
+    cols.append(parse_wrapped(F.col(line_col), fields, types).alias("_parsed"))
+    if typed_copies:
+        cols.append(parse_wrapped(F.col(line_col), tuple(typed_copies), typed_copies).alias("_typed"))
+    parsed = df.select(*cols)
+    body = F.col("_parsed")[0]
+    members = [wrapped_is_object(F.col("_parsed")).alias("is_event")]
+    members += [body[f].alias(f) for f in fields]
+    if typed_copies:
+        members += [F.col("_typed")[0][f].alias(f"{f}_value") for f in typed_copies]
+    unpacked = parsed.select(*keep, F.inline(F.array(F.struct(*members))))
+    if only_events:
+        return unpacked.where(F.col("is_event")).drop("is_event")
+    return unpacked
+
+
+def with_events(
+    df: DataFrame,
+    line_col: str = "line",
+    fields: Sequence[str] = EVENT_FIELDS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Keep the lines of ``df`` that are events, with one text column per field."""
+    return decode_lines(df, line_col, fields, keep)
 
 
 def is_event(line: Column) -> Column:
     """True when the line is exactly one JSON object (no fields extracted)."""
-    return _parse(line, fields=())[1]
+    return wrapped_is_object(parse_wrapped(line, fields=()))
 
 
 def parse_event_time(text: Column) -> Column:

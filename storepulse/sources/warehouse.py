@@ -103,11 +103,15 @@ def overwrite_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: I
     date left without rows keeps no stale rows. Other dates are untouched.
     """
     wanted = sorted({dt.date.fromisoformat(d).isoformat() for d in dates})
-    data_cols = ", ".join(c for c in METRIC_COLUMNS if c != "reference_date")
+    empty_row = ", ".join(
+        f"CAST(NULL AS {spec.split()[1]}) AS {spec.split()[0]}"
+        for spec in TABLE_DDL_COLUMNS.split(", ")
+        if not spec.startswith("reference_date")
+    )
     for day in wanted:
         spark.sql(
             f"INSERT OVERWRITE TABLE {name} PARTITION (reference_date = '{day}') "
-            f"SELECT {data_cols} FROM {name} WHERE false"
+            f"SELECT {empty_row} WHERE false"
         )
     rows = metrics.select(*METRIC_COLUMNS).where(F.col("reference_date").isin(*wanted))
     (
