@@ -68,5 +68,5 @@ def upsert_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = No
     path = store_dir or new_folder(spark, "alert-store")
     alert_store.write_store(scan_alerts(spark, data_dir), path)
     alerts = windows.as_alerts(windows.window_counts(windows.engagement_events(event_lines(spark, data_dir))))
-    alert_store.upsert(spark, path, alerts)
+    alert_store.upsert(spark, path, alerts, label="trend-alerts")
     return alert_store.read_store(spark, path)

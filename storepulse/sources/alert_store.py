@@ -5,14 +5,16 @@ milliseconds, with four cells: product_id, count, window_start, window_end.
 The recorded store is a table of cell versions (``alert_cells``); the latest
 version of each cell wins.
 
-The store written by the jobs here is Parquet, partitioned by the hour of the
-window end. The key fixes that hour, so an upsert only has to rewrite the
-hours its alerts touch: it reads those partitions, replaces the rows of the
-new keys whole (never cell by cell, so no writer can leave a partial row) and
-overwrites exactly those partitions. Replaying the same alerts writes the same
-rows again, so a replay changes nothing. A failing write task is retried by
-Spark; when retries run out the job, and with it the streaming batch, fails.
-Partition swaps are not atomic across hours, so one writer per store.
+The store written by the jobs here is an append-only log of whole-row
+versions in Parquet, one partition per write (``batch=<label>``), each row
+stamped with ``written_at``. An upsert writes only its own partition, never
+rewriting older data; the store's content is the latest version of each
+``row_key``. Rows are always written whole, so no writer can leave a partial
+row. A write under an existing label replaces that partition (dynamic
+partition overwrite), so replaying a streaming batch, which reuses its label,
+leaves the store unchanged. A failing write task is retried by Spark; when
+retries run out the job, and with it the streaming batch, fails.
+:func:`compact` folds the log into a single base partition when it grows.
 """
 
 from __future__ import annotations
@@ -20,12 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.sources.storage import shared_root
-
 STORE_COLUMNS = ("row_key", "product_id", "count", "window_start", "window_end")
 QUALIFIERS = ("m:product_id", "m:count", "m:window_start", "m:window_end")
-PARTITION = "end_hour"
-_MS_PER_HOUR = 3_600_000
+PARTITION = "batch"
+BASE_LABEL = "base"
 
 
 def key_window_end_ms(row_key: Column) -> Column:
@@ -78,40 +78,66 @@ def missing_cells(cells: DataFrame) -> DataFrame:
     ).where(F.col("cells") < len(names))
 
 
-def _with_partition(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PARTITION, F.floor(key_window_end_ms(F.col("row_key")) / _MS_PER_HOUR))
+def _versioned(rows: DataFrame, written_at: Column) -> DataFrame:
+    return rows.select(*STORE_COLUMNS, written_at.cast("timestamp").alias("written_at"))
 
 
-def write_store(rows: DataFrame, path: str) -> None:
-    """Write store rows as a new store (all hours)."""
-    _with_partition(rows.select(*STORE_COLUMNS)).write.mode("overwrite").partitionBy(
-        PARTITION
-    ).parquet(path)
+def write_store(rows: DataFrame, path: str, label: str = BASE_LABEL, written_at: Column | None = None) -> None:
+    """Start a store at ``path`` from whole rows (the base partition)."""
+    stamp = written_at if written_at is not None else F.lit(0).cast("timestamp")
+    _write_partition(_versioned(rows, stamp), path, label)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STORE_COLUMNS)
-
-
-def upsert(spark: SparkSession, path: str, alerts: DataFrame) -> None:
-    """Write ``alerts`` (store columns) into the store at ``path``, whole rows,
-    the last write per key winning; only the touched hours are rewritten."""
-    shared_root(spark)
-    new_rows = _with_partition(alerts.select(*STORE_COLUMNS)).dropDuplicates(["row_key"])
-    if new_rows.isEmpty():
-        return
-    touched = new_rows.select(PARTITION).distinct()
-    stored = spark.read.parquet(path)
-    kept = stored.join(touched, PARTITION, "left_semi").join(
-        new_rows.select("row_key"), "row_key", "left_anti"
-    )
-    merged = kept.select(*STORE_COLUMNS, PARTITION).unionByName(new_rows)
-    # The merged hours are materialised in the shared checkpoint folder before
-    # their partitions are overwritten, so the write never reads what it replaces.
-    merged = merged.checkpoint(eager=True)
+def _write_partition(versions: DataFrame, path: str, label: str) -> None:
     (
-        merged.write.mode("overwrite")
+        versions.withColumn(PARTITION, F.lit(label))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )
+
+
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def latest_rows(versions: DataFrame, keep_stamp: bool = False) -> DataFrame:
+    """The latest whole row of each key: one aggregate, partial before its shuffle.
+
+    Versions are ordered by ``written_at``, then by partition label.
+    """
+    values = [c for c in STORE_COLUMNS if c != "row_key"] + (["written_at"] if keep_stamp else [])
+    order = F.struct(F.col("written_at"), F.col(PARTITION))
+    latest = versions.groupBy("row_key").agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("_row")
+    )
+    return latest.select("row_key", *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The store's rows: latest version per row key."""
+    return latest_rows(read_versions(spark, path))
+
+
+def upsert(
+    spark: SparkSession,
+    path: str,
+    alerts: DataFrame,
+    label: str,
+    written_at: Column | None = None,
+) -> None:
+    """Append ``alerts`` (store columns) as whole-row versions under ``label``.
+
+    Only the partition of ``label`` is written; writing the same label again
+    replaces it, so a replay changes nothing.
+    """
+    stamp = written_at if written_at is not None else F.current_timestamp()
+    _write_partition(_versioned(alerts, stamp), path, label)
+
+
+def compact(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the store's current rows, with their version times, as the base of a
+    new store at ``new_path``."""
+    current = latest_rows(read_versions(spark, path), keep_stamp=True)
+    _write_partition(current, new_path, BASE_LABEL)

@@ -40,7 +40,8 @@ def write_partitions(metrics: DataFrame, table_dir: str) -> None:
     )
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The folder a catalog table is registered over."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location")
     found = rows.select("data_type").take(1)
     return found[0][0] if found else None
@@ -70,7 +71,7 @@ def register_table(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
     name = qualified_name(database, table)
     if spark.catalog.tableExists(f"{database}.{table}") and not _same_folder(
-        _location(spark, name), table_dir
+        table_location(spark, name), table_dir
     ):
         spark.sql(f"DROP TABLE {name}")
     spark.sql(
@@ -114,9 +115,7 @@ def overwrite_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: I
             f"SELECT {empty_row} WHERE false"
         )
     rows = metrics.select(*METRIC_COLUMNS).where(F.col("reference_date").isin(*wanted))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(name.replace("`", ""))
-    )
+    # Written by path: the dynamic overwrite option is honoured there for
+    # every session, whatever its default overwrite mode.
+    write_partitions(rows, table_location(spark, name))
     recover_partitions(spark, name)

@@ -10,9 +10,9 @@ Counts are partial per task before the state store's shuffle, and the state
 holds one counter per open (product, window), not the events.
 
 Closed windows reaching 3 events are upserted into the alert store from
-``foreachBatch``. The upsert writes whole rows keyed by ``row_key`` and is
-idempotent, so re-running a batch after a failure, or replaying the feed from
-a checkpoint, leaves the store unchanged.
+``foreachBatch``: each micro-batch appends its whole rows as one partition
+labelled by the query id and batch id, so re-running a batch after a
+failure replaces that same partition and leaves the store unchanged.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 from storepulse.functions.formats import trend_json
 from storepulse.operators import windows
 from storepulse.sources import alert_store
-from storepulse.sources.storage import shared_root
 
 WATERMARK_DELAY = "5 seconds"
 WATCH_TRIGGER = "2 seconds"
@@ -83,14 +82,17 @@ def stream_trend_alerts(
     checkpoint_dir: str,
     replay: bool = False,
     min_count: int = windows.ALERT_MIN_COUNT,
+    stream_name: str = "trends",
 ) -> StreamingQuery:
-    """The live job: upsert every closed window counting at least ``min_count``."""
-    spark = lines.sparkSession
-    shared_root(spark)
+    """The live job: upsert every closed window counting at least ``min_count``.
 
+    ``stream_name`` labels this job's writes in the store; keep it fixed
+    across restarts of the same checkpoint.
+    """
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         alerts = windows.as_alerts(batch, min_count)
-        alert_store.upsert(batch.sparkSession, store_dir, alerts)
+        label = f"stream-{stream_name}-{batch_id:012d}"
+        alert_store.upsert(batch.sparkSession, store_dir, alerts, label=label)
 
     writer = (
         window_count_stream(lines)
