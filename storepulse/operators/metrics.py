@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.events import with_events
+from storepulse.functions.events import decode_lines, with_events
 from storepulse.functions.measures import (
     category_or_unknown,
     conversion_rate_pct,
@@ -75,16 +75,35 @@ def funnel_totals(measures: DataFrame, keys: Sequence[str] = ("product_id", "cat
     )
 
 
-def daily_metrics(lines: DataFrame, day_col: str = "day") -> DataFrame:
+def daily_metrics(
+    lines: DataFrame,
+    day_col: str = "day",
+    observation: Observation | None = None,
+    observed_days: Sequence[str] = (),
+) -> DataFrame:
     """The published metric rows of every archive day present in ``lines``.
 
     ``lines`` carries the archive day (DATE) in ``day_col`` and the text in
     ``line``. The day is part of the grouping key, so one job can rebuild many
-    days at once with a single shuffle.
+    days at once with a single shuffle. With an ``observation``, the same pass
+    also counts, for each day in ``observed_days``, the lines that are events
+    (``valid_events_<day>``) and those that name a product
+    (``product_events_<day>``); the counts are ready once the result is used.
     """
-    measures = event_measures(
-        product_events(lines, keep=[day_col]), keep=[F.col(day_col).alias("_day")]
-    )
+    decoded = decode_lines(lines, fields=_MEASURE_FIELDS, keep=[day_col], only_events=False)
+    if observation is not None and observed_days:
+        on_day = {d: F.date_format(F.col(day_col), "yyyy-MM-dd") == F.lit(d) for d in observed_days}
+        counts = []
+        for d, cond in on_day.items():
+            counts.append(F.count(F.when(cond & F.col("is_event"), 1)).alias(f"valid_events_{d}"))
+            counts.append(
+                F.count(F.when(cond & F.col("is_event") & F.col("product_id").isNotNull(), 1)).alias(
+                    f"product_events_{d}"
+                )
+            )
+        decoded = decoded.observe(observation, *counts)
+    events = decoded.where(F.col("is_event") & F.col("product_id").isNotNull())
+    measures = event_measures(events, keep=[F.col(day_col).alias("_day")])
     totals = funnel_totals(measures, keys=("_day", "product_id", "category"))
     return totals.select(
         "product_id",

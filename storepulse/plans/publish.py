@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import metrics
@@ -133,10 +133,20 @@ def publish_daily_metrics(
         else:
             accepted.append(d)
     if accepted:
-        rebuilt = metrics.daily_metrics(archive_lines(spark, data_dir, days=accepted))
+        counted = Observation("daily_event_counts")
+        rebuilt = metrics.daily_metrics(
+            archive_lines(spark, data_dir, days=accepted), observation=counted, observed_days=accepted
+        )
         warehouse.overwrite_dates(spark, name, rebuilt, accepted)
+        counts = counted.get
         report = spark.table(name).where(F.col("reference_date").isin(*accepted))
         for d in accepted:
+            log.info(
+                "%s: %s valid events, %s product events",
+                d,
+                counts.get(f"valid_events_{d}"),
+                counts.get(f"product_events_{d}"),
+            )
             top = metrics.top_by_revenue(report.where(F.col("reference_date") == d), report_rows)
             log.info("top rows for %s: %s", d, [tuple(r) for r in top.collect()])
     return spark.table(name).select(*metrics.METRIC_COLUMNS)
