@@ -44,9 +44,8 @@ def trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts a live run stores when nothing is late: windows closed by the
     final watermark that reach the threshold."""
-    events = _engagement(spark, data_dir)
-    closed = windows.closed_windows(windows.window_counts(events), events)
-    return windows.as_alerts(closed)
+    counts = windows.window_counts(_engagement(spark, data_dir), with_event_times=True)
+    return windows.as_alerts(windows.closed_windows(counts))
 
 
 def watermark_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    Spark never splits a Parquet row group, so a small table written as one
+    row group is scanned, and its lines decoded, by a single task. Such an
+    input is redistributed round-robin over the default parallelism before
+    the CPU-heavy work; a large input already has many splits and is left as
+    it is. Filters above still reach the scan.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
@@ -65,7 +80,7 @@ def day_bounds(day: str) -> tuple[Column, Column]:
 
 
 def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "event_lines")
+    return spread_small_input(read_table(spark, data_dir, "event_lines"))
 
 
 def effective_backfill(backfill: DataFrame) -> DataFrame:
