@@ -53,8 +53,9 @@ SHIPPING_STATUSES: tuple[str, ...] = ("processing", "shipped", "in_transit", "de
 NUMERIC_FIELD_TYPES: dict[str, T.DataType] = {"quantity": T.LongType(), "unit_price": T.DoubleType()}
 
 # ISO-8601 instant accepted for event_time: date, 'T', time, optional
-# fraction, and 'Z' or a +HH:MM / -HH:MM offset.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+# fraction, and 'Z' or a +HH:MM / -HH:MM offset. '\z' anchors at the very end
+# ('$' would also accept a trailing newline).
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 _END_KEY = "\u0000eol"
 _END_ELEMENT = ',{"\\u0000eol":true}]'

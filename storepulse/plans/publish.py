@@ -22,8 +22,8 @@ from storepulse.sources.tables import archive_lines, read_table, utc_date
 
 log = logging.getLogger(__name__)
 
-# A run's --date argument: exactly YYYY-MM-DD.
-DATE_ARG_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A run's --date argument: exactly YYYY-MM-DD ('\z': nothing may follow).
+DATE_ARG_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def resolve_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ FIELDS = (
     "category", "quantity", "unit_price", "order_id", "shipping_status",
 )
 ENGAGEMENT = ("click", "add_to_cart", "purchase")
-TIME_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$")
+TIME_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\Z")
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -54,7 +54,7 @@ def event_ms(text):
     if text is None or not TIME_RE.match(text):
         return None
     s = text.replace("Z", "+00:00")
-    m = re.match(r"^(.*T\d{2}:\d{2}:\d{2})(\.\d+)?([+-]\d{2}:\d{2})$", s)
+    m = re.match(r"^(.*T\d{2}:\d{2}:\d{2})(\.\d+)?([+-]\d{2}:\d{2})\Z", s)
     base, frac, zone = m.group(1), m.group(2) or "", m.group(3)
     frac6 = (frac[1:] + "000000")[:6] if frac else "000000"
     try:

@@ -59,6 +59,8 @@ def test_event_time_rules(spark):
         "2025-02-30T00:00:00Z",
         "2025-06-01T24:00:00Z",
         "2025-06-01T10:00:60Z",
+        "2025-06-01T10:00:00Z\n",
+        " 2025-06-01T10:00:00Z",
         None,
     ]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
