@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Window bounds print as whole seconds in UTC, e.g. 2025-06-01T10:00:05Z.
+# Window bounds print as whole seconds in UTC, e.g. 2025-06-01T10:00:05Z;
+# event times always carry three fraction digits, e.g. 2025-06-01T10:00:05.120Z.
 INSTANT_SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+INSTANT_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def utc_text(spark: SparkSession, ts: Column, fmt: str = INSTANT_SECONDS_FORMAT) -> Column:

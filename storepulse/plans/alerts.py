@@ -15,9 +15,24 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alert_cells")
 
 
-def scan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored alerts as rows: latest version of each cell, missing cells null."""
-    return alert_store.store_rows(_cells(spark, data_dir))
+def scan_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    product_id: str | None = None,
+    row_key: str | None = None,
+) -> DataFrame:
+    """Stored alerts as rows: latest version of each cell, missing cells null.
+
+    ``row_key`` or ``product_id`` narrow the scan; the key filter is applied
+    to the cells before they are grouped, so it reaches the Parquet scan.
+    """
+    cells = _cells(spark, data_dir)
+    if row_key is not None:
+        cells = cells.where(F.col("row_key") == F.lit(row_key))
+    rows = alert_store.store_rows(cells)
+    if product_id is not None:
+        rows = rows.where(F.col("product_id") == F.lit(product_id))
+    return rows
 
 
 def first_alerts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -75,6 +75,7 @@ def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row of the published table, read by its catalog name."""
     name = _registered_history(spark, data_dir)
+    log.info("tables in %s: %s", warehouse.DATABASE, [t.name for t in spark.catalog.listTables(warehouse.DATABASE)])
     return spark.table(name).select(*metrics.METRIC_COLUMNS)
 
 

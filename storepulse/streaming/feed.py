@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.streaming.ingest import LANDING_SCHEMA
+from storepulse.streaming.records import LANDING_SCHEMA
 
 FEED_TRIGGER = "5 seconds"
 WATCH_TRIGGER = "2 seconds"

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.sources.tables import utc_folder_parts
-
-LANDING_SCHEMA = "line_id BIGINT, arrival_time TIMESTAMP, line STRING"
+from storepulse.streaming.feed import publish_feed
+from storepulse.streaming.records import LANDING_SCHEMA
 ARCHIVE_TRIGGER = "10 seconds"
 HOUR_PARTS = ("year", "month", "day", "hour")
 
@@ -77,6 +77,29 @@ def archive_stream(
     return _trigger(writer, replay, ARCHIVE_TRIGGER).start(archive_root)
 
 
+def ingest_events(
+    spark: SparkSession,
+    landing_dir: str,
+    archive_root: str,
+    feed_root: str,
+    checkpoint_root: str,
+    replay: bool = False,
+    files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Fan one landing source out to the archive and to the live feed.
+
+    Two independent queries, each with its own checkpoint under
+    ``checkpoint_root``, so each branch holds every line exactly once, also
+    when one branch is restarted without the other.
+    """
+    lines = read_landing(spark, landing_dir, files_per_trigger)
+    root = checkpoint_root.rstrip("/")
+    return [
+        archive_stream(lines, archive_root, f"{root}/archive", replay=replay),
+        publish_feed(lines, feed_root, f"{root}/feed", replay=replay),
+    ]
+
+
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """The streamed archive (committed files only) with its folder as zero-padded text."""
     raw = spark.read.option("lineSep", "\n").text(archive_root)
