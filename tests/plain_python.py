@@ -1,4 +1,4 @@
-"""Straightforward row-at-a-time Python versions of the jobs, used as test oracles.
+"""Straightforward row-at-a-time Python versions of the jobs, used to state expected results in tests.
 
 They follow the written rules directly (json module, decimal arithmetic,
 explicit loops in arrival order) and are only run on small inputs.

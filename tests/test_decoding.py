@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.events import EVENT_FIELDS, decode_event, is_event, parse_event_time
 from storepulse.functions.measures import conversion_rate_pct, unit_price, whole_units
 
-from reference_impl import decode, event_ms
+from plain_python import decode, event_ms
 
 # Made-up lines for the test, covering the defects the collectors deliver.
 LINES = [
@@ -36,7 +36,7 @@ LINES = [
 ]
 
 
-def test_decode_matches_reference(spark):
+def test_decode_matches_plain_python(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(LINES)], "i int, line string")
     rows = df.select("i", decode_event(F.col("line")).alias("e"), is_event(F.col("line")).alias("ok")).collect()
     for r in sorted(rows, key=lambda r: r.i):

@@ -7,7 +7,7 @@ import pytest
 
 from storepulse.plans import daily, events, trends
 
-import reference_impl as ref
+import plain_python as ref
 
 
 def _utc(ts):

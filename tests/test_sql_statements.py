@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from storepulse.plans import alerts, archive, publish
-from storepulse.plans import reference_sql as sql
+from storepulse.plans import sql_statements as sql
 
 TABLES = ("event_lines", "backfill_lines", "alert_cells", "metric_history", "metric_runs")
 
