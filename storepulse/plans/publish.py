@@ -9,7 +9,9 @@ rows by revenue.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -134,20 +136,60 @@ def publish_daily_metrics(
         else:
             accepted.append(d)
     if accepted:
-        counted = Observation("daily_event_counts")
-        rebuilt = metrics.daily_metrics(
-            archive_lines(spark, data_dir, days=accepted), observation=counted, observed_days=accepted
-        )
-        warehouse.overwrite_dates(spark, name, rebuilt, accepted)
-        counts = counted.get
-        report = spark.table(name).where(F.col("reference_date").isin(*accepted))
-        for d in accepted:
-            log.info(
-                "%s: %s valid events, %s product events",
-                d,
-                counts.get(f"valid_events_{d}"),
-                counts.get(f"product_events_{d}"),
-            )
-            top = metrics.top_by_revenue(report.where(F.col("reference_date") == d), report_rows)
-            log.info("top rows for %s: %s", d, [tuple(r) for r in top.collect()])
+        _publish_days(spark, data_dir, name, accepted, report_rows)
     return spark.table(name).select(*metrics.METRIC_COLUMNS)
+
+
+def _publish_days(
+    spark: SparkSession, data_dir: str, name: str, days: Sequence[str], report_rows: int
+) -> None:
+    """Rebuild ``days`` in one job, replace their partitions, and report each
+    day's event counts (gathered in the same pass) and top rows by revenue."""
+    counted = Observation("daily_event_counts")
+    rebuilt = metrics.daily_metrics(
+        archive_lines(spark, data_dir, days=days), observation=counted, observed_days=days
+    )
+    warehouse.overwrite_dates(spark, name, rebuilt, days)
+    counts = counted.get
+    report = spark.table(name).where(F.col("reference_date").isin(*days))
+    for d in days:
+        log.info(
+            "%s: %s valid events, %s product events",
+            d,
+            counts.get(f"valid_events_{d}"),
+            counts.get(f"product_events_{d}"),
+        )
+        top = metrics.top_by_revenue(report.where(F.col("reference_date") == d), report_rows)
+        log.info("top rows for %s: %s", d, [tuple(r) for r in top.collect()])
+
+
+def resolve_date_arg(date_arg: str | None, now: dt.datetime | None = None) -> str:
+    """The day a run processes: ``date_arg`` when it is a real YYYY-MM-DD date,
+    the UTC day before ``now`` when it is omitted; anything else is rejected."""
+    if date_arg is None:
+        moment = now or dt.datetime.now(dt.timezone.utc)
+        return (moment.astimezone(dt.timezone.utc).date() - dt.timedelta(days=1)).isoformat()
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", date_arg):
+        raise ValueError(f"--date must be YYYY-MM-DD, got {date_arg!r}")
+    return dt.date.fromisoformat(date_arg).isoformat()
+
+
+def run_daily_job(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str,
+    date_arg: str | None = None,
+    database: str = warehouse.DATABASE,
+    report_rows: int = 50,
+) -> DataFrame:
+    """One run of the daily job: validate ``date_arg`` (default: yesterday in
+    UTC), fail without writing when the day has no archived lines, rebuild the
+    day, replace its partition in the table at ``table_dir`` (registered as
+    ``<database>.daily_product_metrics`` if absent), make it visible and report
+    it. Returns the day's published rows."""
+    day = resolve_date_arg(date_arg)
+    if archive_lines(spark, data_dir, day=day).isEmpty():
+        raise ValueError(f"no archived lines for {day}")
+    name = warehouse.register_table(spark, table_dir, database=database)
+    _publish_days(spark, data_dir, name, [day], report_rows)
+    return spark.table(name).where(F.col("reference_date") == F.lit(day)).select(*metrics.METRIC_COLUMNS)

@@ -41,3 +41,15 @@ def test_run_dates(spark, small_dir):
             assert r.valid and (raw[run_id].requested_at.date() - r.run_date).days in (0, 1)
         elif r.valid:
             assert r.run_date.isoformat() == arg
+
+
+def test_daily_job_for_one_date(spark, small_dir, scratch):
+    import pytest
+
+    with pytest.raises(ValueError):
+        publish.run_daily_job(spark, small_dir, f"{scratch}/t", "2025-6-3")
+    with pytest.raises(ValueError):
+        publish.run_daily_job(spark, small_dir, f"{scratch}/t", "2025-07-01")
+    got = _bag(publish.run_daily_job(spark, small_dir, f"{scratch}/t", "2025-06-07"))
+    assert got == _bag(daily.daily_product_metrics(spark, small_dir, day="2025-06-07"))
+    assert publish.resolve_date_arg(None, __import__("datetime").datetime(2025, 6, 8, 1, 0)) == "2025-06-07"
