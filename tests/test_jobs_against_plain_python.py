@@ -99,3 +99,22 @@ def test_lateness_does_not_depend_on_range_count(spark, mid_dir):
     one = {(r.line_id, r.prior_max_ms) for r in lateness.with_prior_max(eng, ranges=1).collect()}
     many = {(r.line_id, r.prior_max_ms) for r in lateness.with_prior_max(eng, ranges=13).collect()}
     assert one == many
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from storepulse.plans import events as event_plans
+
+    jobs = [
+        lambda: daily.daily_metrics_all_days(spark, small_dir),
+        lambda: event_plans.cross_midnight_events(spark, small_dir),
+        lambda: trends.late_data_summary(spark, small_dir),
+    ]
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Sao_Paulo", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([sorted(map(repr, job().collect())) for job in jobs])
+        assert results[0] == results[1] == results[2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
