@@ -80,3 +80,31 @@ def test_units_price_and_conversion(spark):
     conv = spark.createDataFrame([(1, 3), (2, 3), (201, 20000), (5, 0), (1, 8)], "p long, c long")
     rates = [r[0] for r in conv.select(conversion_rate_pct(F.col("p"), F.col("c"))).collect()]
     assert rates == [33.33, 66.67, 1.01, 0.0, 12.5]
+
+
+def test_numeric_fields_keep_their_json_type(spark):
+    from storepulse.plans.events import _typed_events
+
+    # Made-up lines covering each JSON type of quantity and unit_price.
+    lines = [
+        (1, '{"quantity":2,"unit_price":1.5}'),
+        (2, '{"quantity":"2","unit_price":"9.5"}'),
+        (3, '{"quantity":2.7,"unit_price":1e3}'),
+        (4, '{"quantity":99999999999999999999,"unit_price":-5}'),
+        (5, '{"quantity":null,"unit_price":true}'),
+        (6, '{}'),
+        (7, 'not json'),
+    ]
+    df = spark.createDataFrame(lines, "line_id long, line string")
+    got = {
+        r.line_id: (r.quantity_present, r.quantity_integral, r.quantity_value, r.unit_price_present, r.unit_price_numeric, r.unit_price_value)
+        for r in _typed_events(df).collect()
+    }
+    assert got == {
+        1: (True, True, 2, True, True, 1.5),
+        2: (True, False, None, True, False, None),
+        3: (True, False, None, True, True, 1000.0),
+        4: (True, True, None, True, True, -5.0),
+        5: (False, False, None, True, False, None),
+        6: (False, False, None, False, False, None),
+    }
