@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import windows
 from storepulse.sources import alert_store
 from storepulse.sources.storage import new_folder
-from storepulse.sources.tables import event_lines, read_table
+from storepulse.sources.tables import event_lines, read_table, utc_date
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,43 @@ def partial_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_store.missing_cells(_cells(spark, data_dir))
 
 
+def alert_write_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored alert, how long after its window closed it reached the store.
+
+    The window end comes from the row key; ``first_write`` and ``last_write``
+    are the earliest and latest cell versions of the key, and ``delay_ms`` is
+    ``first_write`` minus the window end in whole milliseconds (fraction dropped). Large delays show the watermark or
+    the store writes falling behind. One aggregate per key.
+    """
+    cells = _cells(spark, data_dir)
+    per_key = cells.groupBy("row_key").agg(
+        F.min("write_time").alias("first_write"), F.max("write_time").alias("last_write")
+    )
+    end_ms = alert_store.key_window_end_ms(F.col("row_key"))
+    return per_key.select(
+        "row_key",
+        F.timestamp_millis(end_ms).alias("window_end"),
+        "first_write",
+        "last_write",
+        (F.unix_millis("first_write") - end_ms).alias("delay_ms"),
+    )
+
+
+def alerts_per_product_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and UTC day of the window end: alert windows and the peak count.
+
+    A compact daily view of the trend alerts over the whole archive; two
+    aggregates, each partial before its shuffle.
+    """
+    alerts = windows.as_alerts(windows.window_counts(windows.engagement_events(event_lines(spark, data_dir))))
+    return alerts.groupBy("product_id", utc_date(F.col("window_end")).alias("day")).agg(
+        F.count("*").alias("alert_windows"),
+        F.max("count").alias("peak_count"),
+        F.min("window_start").alias("first_window_start"),
+        F.max("window_end").alias("last_window_end"),
+    )
+
+
 def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the store with a batch recount of closed windows.
 

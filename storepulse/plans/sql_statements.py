@@ -149,3 +149,14 @@ WHERE arrival_time >= CAST('{start}' AS TIMESTAMPTZ)
 """
 
 ALL_LINES_SQL = "SELECT line_id, line FROM event_lines"
+
+ALERT_WRITE_DELAY_SQL = """
+SELECT row_key,
+       CAST(make_timestamp(CAST(regexp_extract(row_key, '-([0-9]+)$', 1) AS BIGINT) * 1000) AS TIMESTAMP) AS window_end,
+       CAST(min(write_time) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_write,
+       CAST(max(write_time) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_write,
+       CAST(floor(epoch_us(min(write_time)) / 1000) AS BIGINT)
+           - CAST(regexp_extract(row_key, '-([0-9]+)$', 1) AS BIGINT) AS delay_ms
+FROM alert_cells
+GROUP BY row_key
+"""

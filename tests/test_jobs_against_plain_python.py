@@ -118,3 +118,22 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
         assert results[0] == results[1] == results[2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
+
+
+def test_alerts_per_product_day(spark, small_dir, raw):
+    from storepulse.plans import alerts
+
+    lines, _ = raw
+    eng = ref.engagement([(r["line_id"], _utc(r["arrival_time"]), r["line"]) for r in lines])
+    expected = {}
+    for (product, start, end), n in ref.window_counts(eng).items():
+        if n < 3:
+            continue
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=end)).date()
+        windows_, peak = expected.get((product, day), (0, 0))
+        expected[(product, day)] = (windows_ + 1, max(peak, n))
+    got = {
+        (r.product_id, r.day): (r.alert_windows, r.peak_count)
+        for r in alerts.alerts_per_product_day(spark, small_dir).collect()
+    }
+    assert got == expected

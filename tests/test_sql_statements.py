@@ -36,6 +36,7 @@ CASES = [
     ("scan_alerts", lambda s, d: alerts.scan_alerts(s, d), sql.STORED_ALERTS_SQL),
     ("first_alerts", lambda s, d: alerts.first_alerts(s, d), sql.FIRST_STORED_ALERTS_SQL),
     ("partial_alerts", lambda s, d: alerts.partial_alerts(s, d), sql.PARTIAL_ALERTS_SQL),
+    ("alert_write_delay", lambda s, d: alerts.alert_write_delay(s, d), sql.ALERT_WRITE_DELAY_SQL),
     ("resolve_run_dates", lambda s, d: publish.resolve_run_dates(s, d), sql.RUN_DATES_SQL),
     ("scan_metrics_table", lambda s, d: publish.scan_metrics_table(s, d), sql.PUBLISHED_ROWS_SQL),
     ("recover_partitions", lambda s, d: publish.recover_partitions(s, d), sql.PUBLISHED_DATES_SQL),
