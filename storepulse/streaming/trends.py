@@ -18,7 +18,6 @@ failure replaces that same partition and leaves the store unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.functions.formats import trend_json

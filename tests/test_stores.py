@@ -117,3 +117,31 @@ def test_backfill_reload_replaces_only_its_hour(spark, scratch):
     archive.write_backfill(archive.backfill_rows(effective_backfill(df)), root)
     day = sorted((r.hour, r.line) for r in archive.read_archive_day(spark, [root], "2025-05-27").collect())
     assert day == [(5, "g line\r"), (5, "new"), (6, "other hour")]
+
+
+def test_archive_round_trip_keeps_lines_verbatim(spark, scratch):
+    # Made-up received lines: blank, repeated, junk and a trailing carriage return.
+    t = _ts("2025-06-01T23:59:55")
+    rows = [
+        (1, t, '{"event_id":"a"}'),
+        (2, t + dt.timedelta(seconds=3), ""),
+        (3, t + dt.timedelta(seconds=4), '{"event_id":"a"}'),
+        (4, t + dt.timedelta(seconds=6), "junk\r"),
+        (5, t + dt.timedelta(seconds=7), "  spaced  "),
+    ]
+    df = spark.createDataFrame(rows, "line_id long, arrival_time timestamp, line string")
+    root = f"{scratch}/raw"
+    archive.write_archive(archive.archive_rows(df), root)
+    archive.write_archive(archive.archive_rows(df), root)
+    back = sorted(tuple(r) for r in archive.read_text_archive(spark, root).collect())
+    assert back == sorted(
+        [
+            ("2025", "06", "01", "23", '{"event_id":"a"}'),
+            ("2025", "06", "01", "23", ""),
+            ("2025", "06", "01", "23", '{"event_id":"a"}'),
+            ("2025", "06", "02", "00", "junk\r"),
+            ("2025", "06", "02", "00", "  spaced  "),
+        ]
+    )
+    rolls = {r.roll for r in spark.read.option("lineSep", "\n").text(root).select("roll").distinct().collect()}
+    assert len(rolls) == 2
