@@ -110,6 +110,30 @@ def decode_event(
     return F.when(wrapped_is_object(parsed), F.struct(*[parsed[0][f].alias(f) for f in fields]))
 
 
+# A JSON number token, as the grammar writes it.
+_NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Text of a fractional or exponent number after Spark re-printed it.
+_REPRINTED_NUMBER = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
+
+
+def number_as_written(line: Column, key: str, text: Column) -> Column:
+    """The decoded text of a field, with a non-integer number restored to its
+    token as written in the line (``1e3`` rather than ``1000.0``).
+
+    Spark re-prints fractional numbers through a double. The token is taken
+    from the last unquoted occurrence of the key in the line whose value
+    equals the decoded one, so a nested field of the same name with another
+    value is never chosen; when no token qualifies the decoded text is kept.
+    String values are quoted in the line and therefore never replaced.
+    """
+    pattern = '"' + key + r'"\s*:\s*(' + _NUMBER_TOKEN + r")(?=\s*[,}\]])"
+    value = text.try_cast("double")
+    tokens = F.filter(F.regexp_extract_all(line, F.lit(pattern), 1), lambda t: t.try_cast("double") == value)
+    written = F.try_element_at(tokens, F.lit(-1))
+    looks_reprinted = text.rlike(_REPRINTED_NUMBER) & (text.contains(".") | text.contains("E"))
+    return F.when(looks_reprinted, F.coalesce(written, text)).otherwise(text)
+
+
 def decode_lines(
     df: DataFrame,
     line_col: str = "line",
@@ -118,13 +142,16 @@ def decode_lines(
     types: Mapping[str, T.DataType] | None = None,
     typed_copies: Mapping[str, T.DataType] | None = None,
     only_events: bool = True,
+    numbers_as_written: bool = False,
 ) -> DataFrame:
     """Decode the lines of ``df``: ``keep`` columns plus one column per field.
 
     ``typed_copies`` adds ``<field>_value`` columns read with the given JSON
     type from a second parse (null when the value has another type). With
     ``only_events=False`` every line is kept and ``is_event`` tells which
-    lines are one JSON object.
+    lines are one JSON object. ``numbers_as_written`` restores fractional
+    and exponent numbers in text fields to their token in the line (see
+    :func:`number_as_written`).
 
     The parse is computed once in a projection and its fields are unpacked
     by a generator (``inline`` of a one-element array). Filters and
@@ -132,6 +159,8 @@ def decode_lines(
     copy the parse into every later reference of a field.
     """
     cols = [F.col(k) for k in keep]
+    if numbers_as_written:
+        cols.append(F.col(line_col).alias("_line"))
     cols.append(parse_wrapped(F.col(line_col), fields, types).alias("_parsed"))
     if typed_copies:
         cols.append(parse_wrapped(F.col(line_col), tuple(typed_copies), typed_copies).alias("_typed"))
@@ -141,7 +170,14 @@ def decode_lines(
     members += [body[f].alias(f) for f in fields]
     if typed_copies:
         members += [F.col("_typed")[0][f].alias(f"{f}_value") for f in typed_copies]
-    unpacked = parsed.select(*keep, F.inline(F.array(F.struct(*members))))
+    carried = [*keep, "_line"] if numbers_as_written else list(keep)
+    unpacked = parsed.select(*carried, F.inline(F.array(F.struct(*members))))
+    if numbers_as_written:
+        text_fields = [f for f in fields if f not in (types or {})]
+        restored = {f: number_as_written(F.col("_line"), f, F.col(f)) for f in text_fields}
+        unpacked = unpacked.select(
+            *[restored[c].alias(c) if c in restored else F.col(c) for c in unpacked.columns if c != "_line"]
+        )
     if only_events:
         return unpacked.where(F.col("is_event")).drop("is_event")
     return unpacked
@@ -152,9 +188,10 @@ def with_events(
     line_col: str = "line",
     fields: Sequence[str] = EVENT_FIELDS,
     keep: Sequence[str] = (),
+    numbers_as_written: bool = False,
 ) -> DataFrame:
     """Keep the lines of ``df`` that are events, with one text column per field."""
-    return decode_lines(df, line_col, fields, keep)
+    return decode_lines(df, line_col, fields, keep, numbers_as_written=numbers_as_written)
 
 
 def is_event(line: Column) -> Column:

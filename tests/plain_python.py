@@ -25,19 +25,29 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
+class _Written(str):
+    """A number token exactly as written in the line."""
+
+
 def decode(line: str):
-    """dict of the eleven fields as text, or None when the line is not one JSON object."""
+    """dict of the eleven fields as text, or None when the line is not one JSON object.
+
+    Top-level numbers keep their token as written; nested values are compact JSON.
+    """
     try:
         obj = json.loads(line, object_pairs_hook=dict, parse_constant=_reject_constant)
+        raw = json.loads(line, object_pairs_hook=dict, parse_float=_Written, parse_int=_Written)
     except (ValueError, TypeError):
         return None
     if not isinstance(obj, dict):
         return None
     out = {}
     for f in FIELDS:
-        v = obj.get(f)
+        v, w = obj.get(f), raw.get(f)
         if v is None:
             out[f] = None
+        elif isinstance(w, _Written):
+            out[f] = str(w)
         elif isinstance(v, str):
             out[f] = v
         elif isinstance(v, bool):

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from storepulse.functions.events import EVENT_FIELDS, decode_event, is_event, parse_event_time
+from storepulse.functions.events import EVENT_FIELDS, decode_lines, is_event, parse_event_time
 from storepulse.functions.measures import conversion_rate_pct, unit_price, whole_units
 
 from plain_python import decode, event_ms
@@ -33,17 +33,21 @@ LINES = [
     '{"event_id":"e18","category":"d\\u00e9cor"}',
     '{"event_id":"e19","quantity":null}',
     '{"event_id":"e20","unit_price":NaN}',
+    '{"event_id":"e21","unit_price":1e3,"ctx":{"unit_price":5}}',
+    '{"ctx":{"unit_price":1E3},"event_id":"e22","unit_price":1000.0}',
+    '{"event_id":"e23","quantity":"1e3","unit_price":2.50}',
 ]
 
 
 def test_decode_matches_plain_python(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(LINES)], "i int, line string")
-    rows = df.select("i", decode_event(F.col("line")).alias("e"), is_event(F.col("line")).alias("ok")).collect()
-    for r in sorted(rows, key=lambda r: r.i):
-        expected = decode(LINES[r.i])
-        got = None if r.e is None else {f: r.e[f] for f in EVENT_FIELDS}
-        assert got == expected, LINES[r.i]
-        assert r.ok == (expected is not None)
+    flags = {r.i: r.ok for r in df.select("i", is_event(F.col("line")).alias("ok")).collect()}
+    decoded = {r.i: r for r in decode_lines(df, keep=["i"], numbers_as_written=True).collect()}
+    for i, line in enumerate(LINES):
+        expected = decode(line)
+        got = None if i not in decoded else {f: decoded[i][f] for f in EVENT_FIELDS}
+        assert got == expected, line
+        assert flags[i] == (expected is not None)
 
 
 def test_event_time_rules(spark):
