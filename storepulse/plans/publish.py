@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import metrics
 from storepulse.sources import warehouse
-from storepulse.sources.storage import new_folder
 from storepulse.sources.tables import archive_lines, read_table, utc_date
 
 log = logging.getLogger(__name__)
@@ -39,75 +38,61 @@ def resolve_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("run_id", run_date.alias("run_date"), run_date.isNotNull().alias("valid"))
 
 
-def publish_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> str:
-    """Lay the stored metric history out as the table folder (one folder per date).
+def register_metrics_table(
+    spark: SparkSession,
+    table_dir: str,
+    database: str = warehouse.DATABASE,
+    database_dir: str | None = None,
+) -> DataFrame:
+    """Create the database and the external table partitioned by date over the
+    published folder ``table_dir``, if absent, and describe its columns.
 
-    Returns the folder. It is written by path, so the catalog does not list
-    its dates until they are recovered.
+    Running it again changes nothing; dropping the table leaves the files.
     """
-    folder = table_dir or new_folder(spark, "daily-product-metrics")
-    warehouse.write_partitions(read_table(spark, data_dir, "metric_history"), folder)
-    return folder
-
-
-def _registered_history(spark: SparkSession, data_dir: str, recover: bool = True) -> str:
-    folder = publish_history(spark, data_dir)
-    name = warehouse.register_table(spark, folder, database_dir=new_folder(spark, "ecommerce-db"))
-    if recover:
-        warehouse.recover_partitions(spark, name)
-    return name
-
-
-def register_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the database and external partitioned table over the published
-    folder (twice, to show it is idempotent) and describe its columns."""
-    folder = publish_history(spark, data_dir)
-    db_dir = new_folder(spark, "ecommerce-db")
-    name = warehouse.register_table(spark, folder, database_dir=db_dir)
-    name = warehouse.register_table(spark, folder, database_dir=db_dir)
+    name = warehouse.register_table(spark, table_dir, database=database, database_dir=database_dir)
     return warehouse.described_columns(spark, name)
 
 
-def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the table, recover its date folders and count rows per visible date."""
-    name = _registered_history(spark, data_dir, recover=True)
-    return spark.table(name).groupBy("reference_date").agg(F.count("*").alias("rows"))
+def recover_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """Make every date folder under the table visible, then count rows per date."""
+    warehouse.recover_partitions(spark, table)
+    return spark.table(table).groupBy("reference_date").agg(F.count("*").alias("rows"))
 
 
-def scan_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_metrics_table(spark: SparkSession, table: str) -> DataFrame:
     """Every stored row of the published table, read by its catalog name."""
-    name = _registered_history(spark, data_dir)
-    log.info("tables in %s: %s", warehouse.DATABASE, [t.name for t in spark.catalog.listTables(warehouse.DATABASE)])
-    return spark.table(name).select(*metrics.METRIC_COLUMNS)
+    database = table.split(".")[0].strip("`")
+    log.info("tables in %s: %s", database, [t.name for t in spark.catalog.listTables(database)])
+    return spark.table(table).select(*metrics.METRIC_COLUMNS)
 
 
-def metrics_for_date(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+def metrics_for_date(spark: SparkSession, table: str, day: str) -> DataFrame:
     """Product, category, purchases, revenue, conversion and date of one date.
 
     The predicate is on the partition column, so only that date's folder is read.
     """
-    name = _registered_history(spark, data_dir)
-    return spark.table(name).where(F.col("reference_date") == F.lit(day)).select(
+    return spark.table(table).where(F.col("reference_date") == F.lit(day)).select(
         "product_id", "category", "purchases", "revenue", "conversion_rate_pct", "reference_date"
     )
 
 
-def top_revenue_report(spark: SparkSession, data_dir: str, day: str, n: int = 50) -> DataFrame:
+def top_revenue_report(spark: SparkSession, table: str, day: str, n: int = 50) -> DataFrame:
     """The first ``n`` published rows of one date by revenue, highest first."""
-    return metrics.top_by_revenue(metrics_for_date(spark, data_dir, day), n)
+    return metrics.top_by_revenue(metrics_for_date(spark, table, day), n)
 
 
-def write_daily_metrics(spark: SparkSession, data_dir: str, days: Sequence[str]) -> DataFrame:
-    """Rebuild ``days`` from the archive and write them into the published table,
-    replacing only those dates; return the table afterwards."""
-    name = _registered_history(spark, data_dir)
+def write_daily_metrics(
+    spark: SparkSession, data_dir: str, table: str, days: Sequence[str]
+) -> DataFrame:
+    """Rebuild ``days`` from the archive in ``data_dir`` and write them into the
+    published table, replacing only those dates; return the table afterwards."""
     rebuilt = metrics.daily_metrics(archive_lines(spark, data_dir, days=days))
-    warehouse.overwrite_dates(spark, name, rebuilt, days)
-    return spark.table(name).select(*metrics.METRIC_COLUMNS)
+    warehouse.overwrite_dates(spark, table, rebuilt, days)
+    return spark.table(table).select(*metrics.METRIC_COLUMNS)
 
 
 def publish_daily_metrics(
-    spark: SparkSession, data_dir: str, report_rows: int = 50
+    spark: SparkSession, data_dir: str, table: str, report_rows: int = 50
 ) -> DataFrame:
     """Run the daily job for every valid requested date and publish it.
 
@@ -116,7 +101,7 @@ def publish_daily_metrics(
     rebuilt once) and its partition replaced, cleared when it has no product
     events. Returns the published table afterwards.
     """
-    name = _registered_history(spark, data_dir)
+    name = table
     runs = resolve_run_dates(spark, data_dir)
     for run_id, arg in runs.where(~F.col("valid")).join(
         read_table(spark, data_dir, "metric_runs"), "run_id"

@@ -2,7 +2,7 @@
 
 Each constant is a DuckDB query over the input tables registered as views
 under their own names (event_lines, backfill_lines, alert_cells,
-metric_history, metric_runs). Only reports that plain SQL states exactly
+metric_runs). Only reports that plain SQL states exactly
 have one; reports that decode JSON lines do not, because SQL engines differ
 on repeated keys and trailing text. Timestamps are returned as UTC wall-clock
 values without a zone.
@@ -68,37 +68,10 @@ FROM (
 )
 """
 
-PUBLISHED_ROWS_SQL = "SELECT * FROM metric_history"
 
-PUBLISHED_DATES_SQL = (
-    "SELECT reference_date, count(*) AS rows FROM metric_history GROUP BY reference_date"
-)
 
-METRICS_FOR_DATE_SQL = """
-SELECT product_id, category, purchases, revenue, conversion_rate_pct, reference_date
-FROM metric_history WHERE reference_date = '{day}'
-"""
 
-TOP_REVENUE_FOR_DATE_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id, category) AS INTEGER) AS rank,
-       product_id, category, purchases, revenue, conversion_rate_pct, reference_date
-FROM metric_history WHERE reference_date = '{day}'
-ORDER BY rank LIMIT {n}
-"""
 
-METRICS_TABLE_COLUMNS_SQL = """
-SELECT * FROM (VALUES
-    (1, 'product_id', 'string', false),
-    (2, 'category', 'string', false),
-    (3, 'clicks', 'bigint', false),
-    (4, 'add_to_cart', 'bigint', false),
-    (5, 'purchases', 'bigint', false),
-    (6, 'units_sold', 'bigint', false),
-    (7, 'revenue', 'double', false),
-    (8, 'conversion_rate_pct', 'double', false),
-    (9, 'reference_date', 'string', true)
-) AS t(position, col_name, data_type, is_partition)
-"""
 
 ARCHIVE_INVENTORY_SQL = """
 SELECT regexp_extract(file_path, 'raw/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/', 1) AS year,

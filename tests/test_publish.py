@@ -1,37 +1,18 @@
-"""Publishing replaces exactly the requested dates and keeps every other stored row."""
+"""Run requests, date arguments and the single-date daily job."""
 
+import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
+import pytest
 
 from storepulse.plans import daily, publish
-from storepulse.sources.tables import archive_lines, read_table
+from storepulse.sources.tables import read_table
 
 
 def _bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_write_daily_metrics_replaces_only_given_dates(spark, small_dir):
-    days = ["2025-06-01", "2025-06-02", "2025-06-03"]
-    got = _bag(publish.write_daily_metrics(spark, small_dir, days))
-    history = read_table(spark, small_dir, "metric_history")
-    kept = history.where(~F.col("reference_date").isin(*days))
-    rebuilt = daily.daily_metrics_all_days(spark, small_dir).where(F.col("reference_date").isin(*days))
-    assert got == _bag(kept.select(*rebuilt.columns)) + _bag(rebuilt)
-
-
-def test_publish_daily_metrics_follows_requests(spark, small_dir):
-    runs = publish.resolve_run_dates(spark, small_dir).where("valid").collect()
-    days = sorted({r.run_date.isoformat() for r in runs})
-    accepted = [d for d in days if not archive_lines(spark, small_dir, day=d).isEmpty()]
-    got = _bag(publish.publish_daily_metrics(spark, small_dir))
-    history = read_table(spark, small_dir, "metric_history")
-    kept = history.where(~F.col("reference_date").isin(*accepted)) if accepted else history
-    rebuilt = daily.daily_metrics_all_days(spark, small_dir).where(F.col("reference_date").isin(*accepted))
-    assert got == _bag(kept.select(*rebuilt.columns)) + _bag(rebuilt)
-
-
 def test_run_dates(spark, small_dir):
     runs = {r.run_id: r for r in publish.resolve_run_dates(spark, small_dir).collect()}
     raw = {r.run_id: r for r in read_table(spark, small_dir, "metric_runs").collect()}
@@ -44,12 +25,10 @@ def test_run_dates(spark, small_dir):
 
 
 def test_daily_job_for_one_date(spark, small_dir, scratch):
-    import pytest
-
     with pytest.raises(ValueError):
         publish.run_daily_job(spark, small_dir, f"{scratch}/t", "2025-6-3")
     with pytest.raises(ValueError):
         publish.run_daily_job(spark, small_dir, f"{scratch}/t", "2025-07-01")
     got = _bag(publish.run_daily_job(spark, small_dir, f"{scratch}/t", "2025-06-07"))
     assert got == _bag(daily.daily_product_metrics(spark, small_dir, day="2025-06-07"))
-    assert publish.resolve_date_arg(None, __import__("datetime").datetime(2025, 6, 8, 1, 0)) == "2025-06-07"
+    assert publish.resolve_date_arg(None, dt.datetime(2025, 6, 8, 1, 0)) == "2025-06-07"

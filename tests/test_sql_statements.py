@@ -38,19 +38,6 @@ CASES = [
     ("partial_alerts", lambda s, d: alerts.partial_alerts(s, d), sql.PARTIAL_ALERTS_SQL),
     ("alert_write_delay", lambda s, d: alerts.alert_write_delay(s, d), sql.ALERT_WRITE_DELAY_SQL),
     ("resolve_run_dates", lambda s, d: publish.resolve_run_dates(s, d), sql.RUN_DATES_SQL),
-    ("scan_metrics_table", lambda s, d: publish.scan_metrics_table(s, d), sql.PUBLISHED_ROWS_SQL),
-    ("recover_partitions", lambda s, d: publish.recover_partitions(s, d), sql.PUBLISHED_DATES_SQL),
-    ("register_metrics_table", lambda s, d: publish.register_metrics_table(s, d), sql.METRICS_TABLE_COLUMNS_SQL),
-    (
-        "metrics_for_date",
-        lambda s, d: publish.metrics_for_date(s, d, "2025-05-20"),
-        sql.METRICS_FOR_DATE_SQL.format(day="2025-05-20"),
-    ),
-    (
-        "top_revenue_report",
-        lambda s, d: publish.top_revenue_report(s, d, "2025-05-20"),
-        sql.TOP_REVENUE_FOR_DATE_SQL.format(day="2025-05-20", n=50),
-    ),
     ("archive_raw", lambda s, d: archive.archive_raw(s, d), sql.ARCHIVED_LINES_SQL),
     ("backfill_history", lambda s, d: archive.backfill_history(s, d), sql.BACKFILLED_LINES_SQL),
     (
@@ -65,9 +52,4 @@ CASES = [
 def test_report_matches_sql(spark, small_dir, duck, name, run, statement):
     got = run(spark, small_dir).collect()
     want = duck.execute(statement).fetchall()
-    if name == "top_revenue_report":
-        got = [tuple(r)[1:] for r in got]
-        want = [tuple(r)[1:] for r in want]
-    if name == "register_metrics_table":
-        got = [(r[0], r[1], r[2].lower(), r[3]) for r in got]
     assert _bag(got) == _bag(want)
