@@ -14,7 +14,7 @@ import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.operators import metrics
@@ -113,13 +113,12 @@ def publish_daily_metrics(
     days = sorted(r[0] for r in requested.collect())
     if not days:
         return spark.table(name).select(*metrics.METRIC_COLUMNS)
-    # A day without archived lines fails its run; each check reads at most one row.
-    accepted = []
+    # A day without archived lines fails its run.
+    present = days_with_lines(spark, data_dir, days)
     for d in days:
-        if archive_lines(spark, data_dir, day=d).isEmpty():
+        if d not in present:
             log.warning("run for %s failed: no archived lines", d)
-        else:
-            accepted.append(d)
+    accepted = [d for d in days if d in present]
     if accepted:
         _publish_days(spark, data_dir, name, accepted, report_rows)
     return spark.table(name).select(*metrics.METRIC_COLUMNS)
@@ -128,15 +127,24 @@ def publish_daily_metrics(
 def _publish_days(
     spark: SparkSession, data_dir: str, name: str, days: Sequence[str], report_rows: int
 ) -> None:
-    """Rebuild ``days`` in one job, replace their partitions, and report each
-    day's event counts (gathered in the same pass) and top rows by revenue."""
+    """Rebuild ``days`` in one job, replace their partitions (clearing those
+    left without rows), and report each day's event counts (gathered in the
+    same pass) and top rows by revenue."""
     counted = Observation("daily_event_counts")
     rebuilt = metrics.daily_metrics(
         archive_lines(spark, data_dir, days=days), observation=counted, observed_days=days
     )
-    warehouse.overwrite_dates(spark, name, rebuilt, days)
+    warehouse.write_dates(spark, name, rebuilt, days)
     counts = counted.get
-    report = spark.table(name).where(F.col("reference_date").isin(*days))
+    # A date without product events has no new rows; its stale rows are cleared.
+    empty = [d for d in days if not counts.get(f"product_events_{d}")]
+    if empty:
+        warehouse.clear_dates(spark, name, empty)
+        warehouse.recover_partitions(spark, name)
+    top = top_rows_per_date(spark.table(name).where(F.col("reference_date").isin(*days)), report_rows)
+    by_day: dict[str, list] = {}
+    for row in top.collect():
+        by_day.setdefault(row.reference_date, []).append(tuple(row))
     for d in days:
         log.info(
             "%s: %s valid events, %s product events",
@@ -144,8 +152,32 @@ def _publish_days(
             counts.get(f"valid_events_{d}"),
             counts.get(f"product_events_{d}"),
         )
-        top = metrics.top_by_revenue(report.where(F.col("reference_date") == d), report_rows)
-        log.info("top rows for %s: %s", d, [tuple(r) for r in top.collect()])
+        log.info("top rows for %s: %s", d, sorted(by_day.get(d, [])))
+
+
+def days_with_lines(spark: SparkSession, data_dir: str, days: Sequence[str]) -> set[str]:
+    """The given days that have at least one archived line.
+
+    One job: a union of one-row probes, each of which stops reading its day
+    at the first line found.
+    """
+    probes = [archive_lines(spark, data_dir, day=d).select(F.lit(d).alias("day")).limit(1) for d in days]
+    if not probes:
+        return set()
+    found = probes[0]
+    for probe in probes[1:]:
+        found = found.unionByName(probe)
+    return {r.day for r in found.collect()}
+
+
+def top_rows_per_date(published: DataFrame, n: int) -> DataFrame:
+    """Each date's first ``n`` rows by revenue (then product, category) with their rank.
+
+    Ranked per date in one pass; only ``n`` rows per date are kept.
+    """
+    order = Window.partitionBy("reference_date").orderBy(*metrics.revenue_order())
+    ranked = published.select(F.row_number().over(order).cast("int").alias("rank"), *published.columns)
+    return ranked.where(F.col("rank") <= n)
 
 
 def resolve_date_arg(date_arg: str | None, now: dt.datetime | None = None) -> str:

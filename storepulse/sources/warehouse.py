@@ -95,27 +95,39 @@ def described_columns(spark: SparkSession, name: str) -> DataFrame:
     )
 
 
-def overwrite_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: Iterable[str]) -> None:
-    """Replace the rows of each date in ``dates`` by the rows of ``metrics`` for it.
-
-    Each date's partition is first cleared by a static overwrite with an empty
-    selection (no data is computed for that), then all new rows are written in
-    one dynamic partition overwrite, so the metrics are computed once and a
-    date left without rows keeps no stale rows. Other dates are untouched.
-    """
-    wanted = sorted({dt.date.fromisoformat(d).isoformat() for d in dates})
+def clear_dates(spark: SparkSession, name: str, dates: Iterable[str]) -> None:
+    """Empty the partitions of ``dates`` (a static overwrite with no rows each)."""
     empty_row = ", ".join(
         f"CAST(NULL AS {spec.split()[1]}) AS {spec.split()[0]}"
         for spec in TABLE_DDL_COLUMNS.split(", ")
         if not spec.startswith("reference_date")
     )
-    for day in wanted:
+    for day in sorted({dt.date.fromisoformat(d).isoformat() for d in dates}):
         spark.sql(
             f"INSERT OVERWRITE TABLE {name} PARTITION (reference_date = '{day}') "
             f"SELECT {empty_row} WHERE false"
         )
+
+
+def write_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: Iterable[str]) -> None:
+    """Replace the partitions of the dates in ``dates`` that ``metrics`` has rows for.
+
+    Written by path with a dynamic partition overwrite (honoured there for
+    every session, whatever its default overwrite mode), then made visible.
+    """
+    wanted = sorted({dt.date.fromisoformat(d).isoformat() for d in dates})
     rows = metrics.select(*METRIC_COLUMNS).where(F.col("reference_date").isin(*wanted))
-    # Written by path: the dynamic overwrite option is honoured there for
-    # every session, whatever its default overwrite mode.
     write_partitions(rows, table_location(spark, name))
     recover_partitions(spark, name)
+
+
+def overwrite_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: Iterable[str]) -> None:
+    """Replace the rows of each date in ``dates`` by the rows of ``metrics`` for it.
+
+    Each date's partition is first cleared, then all new rows are written in
+    one dynamic partition overwrite, so the metrics are computed once and a
+    date left without rows keeps no stale rows. Other dates are untouched.
+    """
+    dates = list(dates)
+    clear_dates(spark, name, dates)
+    write_dates(spark, name, metrics, dates)
