@@ -5,6 +5,7 @@ import io
 from contextlib import redirect_stdout
 
 from storepulse.plans import daily, events, publish, trends
+from storepulse.sources import warehouse
 
 
 def _plan(df):
@@ -21,8 +22,18 @@ def test_day_filter_reaches_the_parquet_scan(spark, small_dir):
     assert plan.count("from_json") == 1 or "Generate" in plan
 
 
-def test_published_date_report_prunes_partitions(spark, small_dir):
-    plan = _plan(publish.metrics_for_date(spark, small_dir, "2025-05-20"))
+def test_published_date_report_prunes_partitions(spark, scratch):
+    rows = spark.createDataFrame(
+        [("p", "c", 1, 0, 0, 0, 0.0, 0.0, d) for d in ("2025-05-19", "2025-05-20", "2025-05-21")],
+        "product_id string, category string, clicks bigint, add_to_cart bigint, purchases bigint, "
+        "units_sold bigint, revenue double, conversion_rate_pct double, reference_date string",
+    )
+    warehouse.write_partitions(rows, f"{scratch}/metrics")
+    name = warehouse.register_table(spark, f"{scratch}/metrics", database="plan_test", database_dir=f"{scratch}/db")
+    warehouse.recover_partitions(spark, name)
+    report = publish.metrics_for_date(spark, name, "2025-05-20")
+    assert report.count() == 1
+    plan = _plan(report)
     assert "PartitionFilters: [isnotnull(reference_date" in plan
     assert "2025-05-20" in plan.split("PartitionFilters:")[1].split("\n")[0]
 
