@@ -29,7 +29,10 @@ def daily_product_metrics(spark: SparkSession, data_dir: str, day: str) -> DataF
     """The metric rows of one archive day (``day`` as YYYY-MM-DD).
 
     The day filter is applied to the arrival and target-hour columns before
-    decoding, so Parquet skips the row groups of other days.
+    decoding, so Parquet skips the row groups of other days. The scheduled
+    job (:func:`storepulse.plans.publish.run_daily_job`) publishes these rows
+    and reports the day's valid and product event counts, gathered in the
+    same pass, and its first 50 rows by revenue.
     """
     return metrics.daily_metrics(archive_lines(spark, data_dir, day=day))
 
