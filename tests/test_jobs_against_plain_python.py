@@ -137,3 +137,41 @@ def test_alerts_per_product_day(spark, small_dir, raw):
         for r in alerts.alerts_per_product_day(spark, small_dir).collect()
     }
     assert got == expected
+
+
+def test_reconcile_alerts(spark, small_dir, raw):
+    import re
+
+    from storepulse.plans import alerts
+
+    lines, _ = raw
+    eng = ref.engagement([(r["line_id"], _utc(r["arrival_time"]), r["line"]) for r in lines])
+    latest = max(ms for *_, ms in eng)
+    earliest = min(ms for *_, ms in eng)
+    batch = {
+        f"{p}-{e}": n for (p, s, e), n in ref.window_counts(eng).items() if n >= 3 and e <= latest - 5000
+    }
+    cells = pq.read_table(f"{small_dir}/alert_cells.parquet").to_pylist()
+    counts = {}
+    for c in cells:
+        if c["qualifier"] == "m:count":
+            prev = counts.get(c["row_key"])
+            if prev is None or c["write_time"] > prev[0]:
+                counts[c["row_key"]] = (c["write_time"], c["value"])
+    stored = {}
+    for key in {c["row_key"] for c in cells}:
+        m = re.search(r"-([0-9]+)$", key)
+        if m and earliest <= int(m.group(1)) <= latest - 5000:
+            value = counts.get(key, (None, None))[1]
+            stored[key] = int(value) if value is not None and value.isdigit() else None
+    expected = {}
+    for key in set(batch) | set(stored):
+        if key not in batch:
+            expected[key] = (stored[key], None, "only_in_store")
+        elif key not in stored:
+            expected[key] = (None, batch[key], "missing_in_store")
+        else:
+            status = "match" if stored[key] == batch[key] else "count_differs"
+            expected[key] = (stored[key], batch[key], status)
+    got = {r.row_key: (r.store_count, r.batch_count, r.status) for r in alerts.reconcile_alerts(spark, small_dir).collect()}
+    assert got == expected
