@@ -175,3 +175,23 @@ def test_reconcile_alerts(spark, small_dir, raw):
             expected[key] = (stored[key], batch[key], status)
     got = {r.row_key: (r.store_count, r.batch_count, r.status) for r in alerts.reconcile_alerts(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_upsert_alerts_store_afterwards(spark, small_dir, scratch, raw):
+    from storepulse.plans import alerts
+
+    lines, _ = raw
+    eng = ref.engagement([(r["line_id"], _utc(r["arrival_time"]), r["line"]) for r in lines])
+    prior = {r.row_key: tuple(r) for r in alerts.scan_alerts(spark, small_dir).collect()}
+    new = {}
+    for (p, s, e), n in ref.window_counts(eng).items():
+        if n >= 3:
+            key = f"{p}-{e}"
+            new[key] = (key, p, n, dt.datetime.fromtimestamp(s / 1000, dt.timezone.utc), dt.datetime.fromtimestamp(e / 1000, dt.timezone.utc))
+    expected = {**prior, **new}
+    got = {r.row_key: tuple(r) for r in alerts.upsert_alerts(spark, small_dir, f"{scratch}/store").collect()}
+    assert set(got) == set(expected)
+    for key, row in got.items():
+        want = expected[key]
+        assert row[:3] == want[:3]
+        assert [None if v is None else _utc(v) for v in row[3:]] == [None if v is None else _utc(v) for v in want[3:]]
