@@ -195,3 +195,19 @@ def test_upsert_alerts_store_afterwards(spark, small_dir, scratch, raw):
         want = expected[key]
         assert row[:3] == want[:3]
         assert [None if v is None else _utc(v) for v in row[3:]] == [None if v is None else _utc(v) for v in want[3:]]
+
+
+def test_watermarks_and_tumbling_counts(spark, mid_dir):
+    lines = pq.read_table(f"{mid_dir}/event_lines.parquet").to_pylist()
+    eng = ref.engagement([(r["line_id"], _utc(r["arrival_time"]), r["line"]) for r in lines])
+    expected, latest = {}, None
+    for line_id, _, _, ms in sorted(eng, key=lambda e: (e[1], e[0])):
+        latest = ms if latest is None else max(latest, ms)
+        expected[line_id] = latest - 5000
+    got = {r.line_id: _ms(r.watermark) for r in trends.watermark_events(spark, mid_dir).collect()}
+    assert got == expected
+    tumbling = {
+        (r.product_id, _ms(r.window_start), _ms(r.window_end)): r["count"]
+        for r in trends.trend_counts_tumbling(spark, mid_dir).collect()
+    }
+    assert tumbling == dict(ref.window_counts(eng, size=20_000, slide=20_000))
