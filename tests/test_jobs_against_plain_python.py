@@ -211,3 +211,57 @@ def test_watermarks_and_tumbling_counts(spark, mid_dir):
         for r in trends.trend_counts_tumbling(spark, mid_dir).collect()
     }
     assert tumbling == dict(ref.window_counts(eng, size=20_000, slide=20_000))
+
+
+def test_event_filters_and_measures(spark, mid_dir):
+    from decimal import Decimal
+
+    lines = pq.read_table(f"{mid_dir}/event_lines.parquet").to_pylist()
+    decoded = {r["line_id"]: ref.decode(r["line"]) for r in lines}
+    decoded = {k: v for k, v in decoded.items() if v is not None}
+
+    stream = {
+        k: (v["event_id"], v["event_type"], ref.event_ms(v["event_time"]), v["product_id"])
+        for k, v in decoded.items()
+        if v["event_id"] is not None and v["event_type"] is not None and ref.event_ms(v["event_time"]) is not None
+    }
+    got = {
+        r.line_id: (r.event_id, r.event_type, _ms(r.event_time), r.product_id)
+        for r in events.parse_stream_events(spark, mid_dir).collect()
+    }
+    assert got == stream
+
+    engaged = {
+        k: (v["product_id"], v["event_type"], v["event_time"])
+        for k, v in decoded.items()
+        if v["product_id"] is not None and v["event_type"] in ref.ENGAGEMENT
+    }
+    got = {r.line_id: (r.product_id, r.event_type, r.event_time) for r in events.engagement_events(spark, mid_dir).collect()}
+    assert got == engaged
+
+    named = {k: v for k, v in decoded.items() if v["product_id"] is not None}
+    got = {
+        r.line_id: (r.product_id, r.category, r.event_type, r.quantity, r.unit_price)
+        for r in events.product_events(spark, mid_dir).collect()
+    }
+    assert got == {
+        k: (v["product_id"], v["category"], v["event_type"], v["quantity"], v["unit_price"]) for k, v in named.items()
+    }
+
+    expected = {}
+    for k, v in named.items():
+        purchase = v["event_type"] == "purchase"
+        q = ref.number(v["quantity"]) if purchase else None
+        p = ref.number(v["unit_price"]) if purchase else None
+        units = int(q) if q is not None else 0
+        revenue = float(units * (p if p is not None else Decimal(0)))
+        category = v["category"] if v["category"] not in (None, "") else "unknown"
+        expected[k] = (
+            v["product_id"], category, int(v["event_type"] == "click"), int(v["event_type"] == "add_to_cart"),
+            int(purchase), units, revenue,
+        )
+    got = {
+        r.line_id: (r.product_id, r.category, r.click, r.add_to_cart, r.purchase, r.units, r.revenue)
+        for r in events.event_measures(spark, mid_dir).collect()
+    }
+    assert got == expected
