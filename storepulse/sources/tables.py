@@ -41,8 +41,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     the CPU-heavy work; a large input already has many splits and is left as
     it is. Filters above still reach the scan.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the split count keep the input as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 
