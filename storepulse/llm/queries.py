@@ -6,8 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.llm import token_files, warc
+from storepulse.llm import mixing, token_files, warc
+from storepulse.llm.line_dedup import remove_repeated_lines
+from storepulse.llm.main_text import extract_main_text
 from storepulse.llm.pretokens import tokenizer_settings
+from storepulse.llm.shards import stored
 from storepulse.llm.token_counts import count_tokens
 from storepulse.sources.storage import new_folder
 
@@ -15,6 +18,8 @@ from storepulse.sources.storage import new_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 CONTEXT_TOKENS = 1024
+MIXTURE_EXPONENT = 0.5
+MIXTURE_SEED = 20_250_601
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +48,24 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "warc")
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
     return warc.read_warc(spark, folder)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier one has."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus mixed anew: shares grow with the square root of a source's size."""
+    return balanced_mixture(read_table(spark, data_dir, "documents"))
+
+
+def balanced_mixture(documents: DataFrame) -> DataFrame:
+    sizes = stored(mixing.source_sizes(documents), "source-sizes")
+    rates = mixing.repetition_rates(sizes, mixing.tempered_weights(sizes, MIXTURE_EXPONENT), epochs=1.0)
+    return mixing.mix_sources(documents, rates, MIXTURE_SEED)
