@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.llm import mixing, token_files, warc
+from storepulse.llm.decontamination import mark_contamination
 from storepulse.llm.line_dedup import remove_repeated_lines
 from storepulse.llm.main_text import extract_main_text
 from storepulse.llm.pretokens import tokenizer_settings
@@ -69,3 +71,15 @@ def balanced_mixture(documents: DataFrame) -> DataFrame:
     sizes = stored(mixing.source_sizes(documents), "source-sizes")
     rates = mixing.repetition_rates(sizes, mixing.tempered_weights(sizes, MIXTURE_EXPONENT), epochs=1.0)
     return mixing.mix_sources(documents, rates, MIXTURE_SEED)
+
+
+#: A document is contaminated if benchmark windows cover at least a twentieth of its words.
+CONTAMINATED = "n_hit > 0 AND 20 * n_hit >= n_words"
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it the benchmark's items have, and a digest of their ids."""
+    marked = mark_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    digest = F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256")
+    counts = ("n_words", "n_hit", F.size("items").cast("long").alias("n_items"))
+    return marked.select("row.doc_id", *counts, digest, F.expr(CONTAMINATED).alias("contaminated"))
