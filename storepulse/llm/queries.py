@@ -11,6 +11,7 @@ from storepulse.llm import mixing, token_files, warc
 from storepulse.llm.decontamination import mark_contamination
 from storepulse.llm.line_dedup import remove_repeated_lines
 from storepulse.llm.main_text import extract_main_text
+from storepulse.llm.ngram_join import Similarity, similar_groups
 from storepulse.llm.pretokens import tokenizer_settings
 from storepulse.llm.shards import stored
 from storepulse.llm.token_counts import count_tokens
@@ -83,3 +84,12 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256")
     counts = ("n_words", "n_hit", F.size("items").cast("long").alias("n_items"))
     return marked.select("row.doc_id", *counts, digest, F.expr(CONTAMINATED).alias("contaminated"))
+
+
+#: Sets of three-word sequences that share nine tenths.
+NEARLY_EQUAL = Similarity(words=3, part=90, whole=100)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are nearly the same."""
+    return similar_groups(read_table(spark, data_dir, "documents"), NEARLY_EQUAL)
