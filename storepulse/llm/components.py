@@ -30,7 +30,7 @@ def components(links: DataFrame) -> DataFrame:
     Rounds of star-making until nothing changes; their number grows with the
     logarithm of a component's width. Each round is written to the shared folder.
     """
-    links = stored(links.where("a != b").toDF("a", "b"), "links")
+    links = stored(links.toDF("a", "b").where("a != b"), "links")
     state = None
     while True:
         links = stored(_below_smallest(_toward_smallest(links)), "links")

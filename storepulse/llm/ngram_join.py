@@ -1,9 +1,11 @@
 """Joins documents whose sets of word n-grams are nearly equal, and finds their groups.
 
-1. Each text gives its set of distinct n-grams as ordered hashes, and a few
+1. Each text gives its set of distinct n-grams as ordered hashes, and
    signatures: hashes of the parts that fixed ranges of the hash order cut from
-   the set. Two sets that are similar enough differ in fewer n-grams than there
-   are parts, so some part is the same in both.
+   the set. Two sets that link differ in a bounded number of n-grams, so some
+   part is the same in both. Small sets have more parts than n-grams that may
+   differ; for large ones the chance that a pair at the very limit has no common
+   part is below one in a million.
 2. Sets that share a signature are candidates; their connected groups are small.
 3. Within each group a prefix tree (see ``prefix_tree``) finds the real links.
 
@@ -29,11 +31,15 @@ from storepulse.llm.textscan import byte_words, mix, text_slices, word_codes
 #: Words are set apart by blanks and the control characters from tab to carriage return.
 _BYTES = np.arange(256)
 WORD_CODES = word_codes((_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13)))
-#: Parts beyond the number that must suffice, since a part can be empty.
-SPARE_PARTS = 2
+#: Parts beyond the number of n-grams that may differ, since a part can be empty.
+SPARE_PARTS = 3
+#: Parts without a difference that a pair at the limit has on average, if it has many parts.
+COMMON_PARTS = 14
+#: Of many parts, those with fewer n-grams than this give no signature: unrelated texts share them.
+FEWEST_NGRAMS = 3
 #: N-grams that one task compares at once.
 BLOCK_NGRAMS = 4_000_000
-DOCUMENT, SIGNATURE, LINK = range(3)
+SIGNATURE, LINK = range(2)
 
 
 class Similarity(NamedTuple):
@@ -48,6 +54,12 @@ class Similarity(NamedTuple):
         return 2 * size * (self.whole - self.part) // (self.whole + self.part)
 
 
+def parts_for(differing: int) -> int:
+    """Into how many parts to cut sets of which linked ones differ in so many n-grams."""
+    most = differing + SPARE_PARTS
+    return next((m for m in range(1, most) if m * np.exp(-differing / m) >= COMMON_PARTS), most)
+
+
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Ordered distinct n-gram hashes of each text, one after another, and how many each has.
 
@@ -98,16 +110,19 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, similarity: Similarity) ->
         own = np.flatnonzero((first + step <= reach) & (sizes > 0))
         top = limits[np.minimum(first[own] + step, len(limits) - 1)] - 1
         differing = similarity.differing(top)
-        own, top, differing = own[differing > 0], top[differing > 0], differing[differing > 0]
+        own, differing = own[differing > 0], differing[differing > 0]
         if not len(own):
             continue
         many = sizes[own]
         at = np.repeat(ends[own] - np.cumsum(many), many) + np.arange(many.sum())
-        parts = np.repeat(differing + 1 + SPARE_PARTS, many).astype(np.uint64)
+        classes, which = np.unique(differing, return_inverse=True)
+        parts = np.repeat(np.array([parts_for(int(x)) for x in classes], np.uint64)[which], many)
         part = ((hashes[at] >> np.uint64(32)) * parts) >> np.uint64(32)
         owner = np.repeat(own, many)
         starts = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]))
         sums = np.add.reduceat(mix(hashes[at]), starts)
+        telling = (np.diff(np.append(starts, len(at))) >= FEWEST_NGRAMS) | (parts[starts] <= 2 * COMMON_PARTS)
+        starts, sums = starts[telling], sums[telling]
         label = part[starts] + (parts[starts] << np.uint64(32))
         out.append(mix(sums ^ mix(label)).view(np.int64))
         owners.append(owner[starts])
@@ -115,59 +130,69 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, similarity: Similarity) ->
     return np.concatenate([*out, empty]), np.concatenate([*owners, empty])
 
 
-def _rows(kind: int, a: object, b: object, size: object = None) -> pa.RecordBatch:
-    a, b = pa.array(a, pa.int64()), pa.array(b, pa.int64())
-    size = pa.nulls(len(a), pa.int64()) if size is None else pa.array(size, pa.int64())
-    return pa.record_batch([pa.array(np.full(len(a), kind), pa.int32()), a, b, size], names=["kind", "a", "b", "size"])
+def _pairs(kind: int, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(np.full(len(a), kind, np.int32)), pa.array(a), pa.array(b)], names=["kind", "a", "b"])
 
 
 def describe_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows (key, set, size) of documents, (signature, set) and, for signatures met again at once, (set, set)."""
+    """Per row of (key, text): ``doc_id``, ``set`` (a number for its n-gram set, 0 if empty) and ``size``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = np.zeros(0, np.int64)
-            marks, owners = [], []
             for first, end, data, offsets in text_slices(batch.column(1)):
                 hashes, sizes = ngram_sets(data, offsets, similarity.words)
-                ids = set_ids(hashes, sizes)
-                yield _rows(DOCUMENT, batch.column(0)[first:end], ids, sizes)
-                fresh = ~np.isin(ids, seen)
-                fresh &= np.isin(np.arange(len(ids)), np.unique(ids, return_index=True)[1])
-                seen = np.append(seen, ids[fresh])
-                found, owner = signatures(hashes, sizes, similarity)
-                new = fresh[owner]
-                marks.append(found[new])
-                owners.append(ids[owner[new]])
-            if marks:
-                signature, owner = np.concatenate(marks), np.concatenate(owners)
-                _, at, which = np.unique(signature, return_index=True, return_inverse=True)
-                yield _rows(SIGNATURE, signature[at], owner[at])
-                known = owner[at][which]
-                pairs = np.unique(np.stack([owner, known], axis=1)[owner != known], axis=0)
-                yield _rows(LINK, pairs[:, 0], pairs[:, 1])
+                columns = [batch.column(0)[first:end], pa.array(set_ids(hashes, sizes)), pa.array(sizes, pa.int64())]
+                yield pa.record_batch(columns, names=["doc_id", "set", "size"])
 
-    return documents.mapInArrow(describe, "kind int, a long, b long, size long")
+    return documents.mapInArrow(describe, "doc_id long, set long, size long")
 
 
-def shared_signatures(signatures: DataFrame) -> DataFrame:
-    """Links between each set and the first one with the same signature."""
+def candidate_links(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (``a``, ``b``) between each set and the first one with the same signature.
+
+    Sets that meet within a batch are linked there and send the signature on
+    only once, so a signature that very many sets share stays small.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = np.zeros(0, np.int64)
+            marks, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for _, _, data, offsets in text_slices(batch.column(1)):
+                hashes, sizes = ngram_sets(data, offsets, similarity.words)
+                ids = set_ids(hashes, sizes)
+                fresh = np.zeros(len(ids), dtype=bool)
+                fresh[np.unique(ids, return_index=True)[1]] = True
+                fresh &= ~np.isin(ids, seen)
+                seen = np.append(seen, ids[fresh])
+                found, owner = signatures(hashes, sizes, similarity)
+                marks.append(found[fresh[owner]])
+                owners.append(ids[owner[fresh[owner]]])
+            signature, owner = np.concatenate(marks), np.concatenate(owners)
+            _, at, which = np.unique(signature, return_index=True, return_inverse=True)
+            yield _pairs(SIGNATURE, signature[at], owner[at])
+            known = owner[at][which]
+            met = np.unique(np.stack([owner, known], axis=1)[owner != known], axis=0)
+            yield _pairs(LINK, met[:, 0], met[:, 1])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, leader = None, 0
         for batch in batches:
-            marks, owners = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            kinds, marks, owners = (x.to_numpy() for x in batch.columns)
             if not len(marks):
                 continue
             starts = np.concatenate([[True], marks[1:] != marks[:-1]])
             first = owners[np.maximum.accumulate(np.where(starts, np.arange(len(marks)), 0))]
             if marks[0] == last:
-                first[marks == last] = leader
+                first[: starts[1:].argmax() + 1 if starts[1:].any() else len(first)] = leader
             last, leader = marks[-1], first[-1]
-            pairs = np.unique(np.stack([owners, first], axis=1)[owners != first], axis=0)
+            signed = kinds == SIGNATURE
+            a, b = np.where(signed, owners, marks), np.where(signed, first, owners)
+            pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    return signatures.repartition("a").sortWithinPartitions("a", "b").mapInArrow(link, "a long, b long")
+    signed = documents.mapInArrow(sign, "kind int, a long, b long")
+    return signed.repartition("a").sortWithinPartitions("kind", "a", "b").mapInArrow(link, "a long, b long")
 
 
 def similar_groups(documents: DataFrame, similarity: Similarity, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,10 +204,8 @@ def similar_groups(documents: DataFrame, similarity: Similarity, *, key: str = "
     one document. Other columns are ignored.
     """
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    known = stored(describe_sets(rows, similarity), "ngram-sets")
-    own = known.where(F.col("kind") == DOCUMENT).select(F.col("a").alias("doc_id"), F.col("b").alias("set"), "size")
-    met = known.where(F.col("kind") == LINK).select("a", "b")
-    groups = components(met.union(shared_signatures(known.where(F.col("kind") == SIGNATURE).select("a", "b"))))
+    own = stored(describe_sets(rows, similarity), "ngram-sets")
+    groups = components(candidate_links(rows, similarity))
 
     # One document stands for each candidate set; its text goes to the group's task.
     present = own.where("doc_id IS NOT NULL AND set != 0").groupBy("set").agg(F.min("doc_id").alias("doc"), F.max("size").alias("size"))

@@ -13,8 +13,10 @@ from storepulse.llm.line_dedup import remove_repeated_lines
 from storepulse.llm.main_text import extract_main_text
 from storepulse.llm.ngram_join import Similarity, similar_groups
 from storepulse.llm.pretokens import tokenizer_settings
+from storepulse.llm.quality import score_quality
 from storepulse.llm.shards import stored
 from storepulse.llm.token_counts import count_tokens
+from storepulse.llm.vector_links import link_vectors
 from storepulse.sources.storage import new_folder
 
 #: Byte-level vocabulary with 50,257 ids, in the folder that TOKENIZER_DIR names.
@@ -93,3 +95,21 @@ NEARLY_EQUAL = Similarity(words=3, part=90, whole=100)
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are nearly the same."""
     return similar_groups(read_table(spark, data_dir, "documents"), NEARLY_EQUAL)
+
+
+#: Documents with at least this probability of good quality are kept.
+GOOD_ENOUGH = 0.3
+#: A fifth of all documents, by id, is never learned from.
+HELD_OUT = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 5 = 0"
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of those not held out."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    scored = score_quality(read_table(spark, data_dir, "documents"), labels).select("row.doc_id", "score")
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings."""
+    return link_vectors(read_table(spark, data_dir, "embeddings"))

@@ -70,13 +70,16 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         row = end
 
 
-def byte_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> Words:
-    """Words of texts given as bytes; ``codes`` has a nonzero uint64 for each byte value of a word, else 0."""
+def byte_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, kinds: np.ndarray | None = None) -> Words:
+    """Words of texts given as bytes; ``codes`` has a nonzero uint64 for each byte value of a word, else 0.
+
+    With ``kinds``, a number for each byte value, a word also ends where the kind changes.
+    """
     values = codes[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = values != 0
     starts_here = inside.copy()
-    starts_here[1:] &= ~inside[:-1]
+    starts_here[1:] &= ~inside[:-1] | (False if kinds is None else np.append(np.diff(kinds[data]) != 0, False))
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     starts_here[edges] = inside[edges]
     starts = np.flatnonzero(starts_here)
@@ -87,8 +90,8 @@ def byte_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> Word
     return Words(span_hashes(values, starts, ends), starts, ends, counts)
 
 
-def word_codes(is_word: np.ndarray) -> np.ndarray:
-    """Table for ``byte_words``: a random-looking value per word byte, A-Z the same as a-z."""
+def word_codes(is_word: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """Table for ``byte_words``: a random-looking value per word byte, A-Z the same as a-z if case is folded."""
     folded = np.arange(256, dtype=np.uint64)
-    folded[65:91] += np.uint64(32)
+    folded[65:91] += np.uint64(32 * fold_case)
     return np.where(is_word, mix((folded + np.uint64(1)) * np.uint64(_MULTIPLIER)) | np.uint64(1), np.uint64(0))
