@@ -114,19 +114,22 @@ class Hits(NamedTuple):
 
 def find_windows(texts: pa.Array, blocks: Iterator[Phrases]) -> Hits:
     """Search every window of the benchmark in the whole texts."""
-    found = [byte_words(data, offsets, WORD_CODES) for _, _, data, offsets in text_slices(texts)]
-    counts = np.concatenate([*(x.counts for x in found), np.zeros(0, np.int64)])
-    hashes = [x.hashes for x in found]
+    hashes, own_counts = [], [np.zeros(0, np.int64)]
+    for _, _, data, offsets in text_slices(texts):
+        found = byte_words(data, offsets, WORD_CODES)
+        hashes.append(found.hashes)
+        own_counts.append(found.counts)
+    counts = np.concatenate(own_counts)
     total = int(counts.sum())
     ends = np.cumsum(counts)
-    cover = np.zeros(total + 1, dtype=np.int64)
+    cover = np.zeros(total + 1, dtype=np.int32)
     pairs: set[tuple[int, str]] = set()
     for phrases in blocks:
         if not len(phrases.windows):
             continue
         parts, offset = [], 0
-        for own, x in zip(hashes, found, strict=True):
-            text, places = possible_parts(own, x.counts, phrases) if len(own) else (np.zeros(0, np.int64),) * 2
+        for own, per_text in zip(hashes, own_counts[1:], strict=True):
+            text, places = possible_parts(own, per_text, phrases) if len(own) else (np.zeros(0, np.int64),) * 2
             parts.append((text, places + offset))
             offset += len(own)
         text, places = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64),) * 2
@@ -144,7 +147,7 @@ def find_windows(texts: pa.Array, blocks: Iterator[Phrases]) -> Hits:
         for document, window in np.unique(np.stack([documents, which], axis=1), axis=0).tolist():
             own = phrases.owners[phrases.owner_bounds[window] : phrases.owner_bounds[window + 1]]
             pairs.update((document, phrases.items[item]) for item in own.tolist())
-    hit = np.concatenate([[False], np.cumsum(cover)[:-1] > 0, [False]])
+    hit = np.concatenate([[False], np.cumsum(cover, dtype=np.int32)[:-1] > 0, [False]])
     begins = hit[1:-1] & ~hit[:-2]
     begins[ends[(ends < total)]] |= hit[1:-1][ends[(ends < total)]]
     starts = np.flatnonzero(begins)

@@ -28,8 +28,9 @@ OTHER, LETTER, NUMBER, SPACE, UNKNOWN = range(5)
 SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: English endings that the split pattern cuts off after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-#: Encoded pre-tokens that a worker remembers; it starts afresh beyond that.
-REMEMBERED = 1_000_000
+#: Places for encoded pre-tokens that a worker remembers, and ids it keeps for them before it starts afresh.
+PLACES = 1 << 21
+KEPT_IDS = 6_000_000
 
 
 class Pretokens(NamedTuple):
@@ -127,6 +128,35 @@ def encoder(settings: str) -> PretokenEncoder:
     return PretokenEncoder(settings)
 
 
+class Remembered:
+    """Ids of pre-tokens by hash, in flat arrays. A hash has one place, where a newer one replaces it."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(PLACES, dtype=np.uint64)
+        self.starts = np.zeros(PLACES, dtype=np.int64)
+        self.lengths = np.zeros(PLACES, dtype=np.int32)
+        self.ids = np.zeros(KEPT_IDS, dtype=np.uint32)
+        self.used = 0
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each hash is known, and where its ids begin and how many they are."""
+        places = (hashes % np.uint64(PLACES)).astype(np.int64)
+        return self.hashes[places] == hashes, self.starts[places], self.lengths[places].astype(np.int64)
+
+    def add(self, hashes: np.ndarray, ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of these new hashes begin and how many they are."""
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        starts = self.used + np.cumsum(lengths) - lengths
+        end = self.used + int(lengths.sum())
+        if end > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.zeros(end - self.used, np.uint32)])
+        self.ids[self.used : end] = np.fromiter((x for own in ids for x in own), np.uint32, end - self.used)
+        self.used = end
+        places = (hashes % np.uint64(PLACES)).astype(np.int64)
+        self.hashes[places], self.starts[places], self.lengths[places] = hashes, starts, lengths
+        return starts, lengths
+
+
 class PretokenEncoder:
     """Encodes texts as ``encode(text, add_special_tokens=False)`` of the library does.
 
@@ -149,7 +179,7 @@ class PretokenEncoder:
         self.specials = tuple(x["content"] for x in added)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known: dict[int, bytes] = {}
+        self._known: Remembered | None = None
 
     def pretokens(self, texts: pa.Array) -> Iterator[tuple[int, int, Pretokens]]:
         """Pre-tokens of slices of the column: first row, end row, what is in them."""
@@ -171,22 +201,18 @@ class PretokenEncoder:
         """Token ids of slices of the column: all ids in order, and how many each text has."""
         for _, _, found in self.pretokens(texts):
             distinct, at, which = np.unique(found.hashes, return_index=True, return_inverse=True)
-            keys = distinct.tolist()
-            if len(self._known) > REMEMBERED:
-                self._known.clear()
-            known = self._known
-            new = [i for i, key in enumerate(keys) if key not in known]
-            if new:
+            if self._known is None or self._known.used > KEPT_IDS * 9 // 10:
+                self._known = Remembered()
+            known, starts, lengths = self._known.find(distinct)
+            new = np.flatnonzero(~known)
+            if len(new):
                 spans = zip(found.starts[at[new]].tolist(), found.ends[at[new]].tolist(), strict=True)
                 encoded = self.encode_strings([found.text[a:b] for a, b in spans])
-                known.update((keys[i], np.array(ids, np.uint32).tobytes()) for i, ids in zip(new, encoded, strict=True))
-            pieces = [known[key] for key in keys]
-            lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-            flat = np.frombuffer(b"".join(pieces), dtype=np.uint32)
+                starts[new], lengths[new] = self._known.add(distinct[new], encoded)
             sizes = lengths[which]
             ends = np.cumsum(sizes)
             total = int(ends[-1]) if len(ends) else 0
-            first = (np.cumsum(lengths) - lengths)[which] - (ends - sizes)
-            ids = flat[np.repeat(first, sizes) + np.arange(total)]
+            first = starts[which] - (ends - sizes)
+            ids = self._known.ids[np.repeat(first, sizes) + np.arange(total)]
             row_ends = np.concatenate([[0], ends])[np.cumsum(found.counts)]
             yield ids, np.diff(row_ends, prepend=0)

@@ -27,6 +27,8 @@ REACH = 2
 #: The table travels and is summed in this many parts.
 PARTS = 64
 SALTS = 16
+#: Words whose contexts or vectors are worked on at once.
+WORDS_AT_ONCE = 500_000
 HIDDEN = 48
 EPOCHS = 40
 
@@ -47,14 +49,17 @@ def _signs() -> tuple[np.ndarray, np.ndarray]:
 PLUS, MINUS = _signs()
 
 
-def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each word (letters and digits, or punctuation) and how many words each text has."""
-    buckets, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for _, _, data, offsets in text_slices(texts):
+def word_buckets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For runs of rows (first, end): bucket of each word (letters and digits, or punctuation) and words of each text."""
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    start = words = 0
+    for _, end, data, offsets in text_slices(texts):
         found = byte_words(data, offsets, _CODES, _KINDS)
-        buckets.append((found.hashes % np.uint64(BUCKETS)).astype(np.int64))
-        counts.append(found.counts)
-    return np.concatenate(buckets), np.concatenate(counts)
+        waiting.append(((found.hashes % np.uint64(BUCKETS)).astype(np.int64), found.counts))
+        words += len(found.hashes)
+        if words >= WORDS_AT_ONCE or end == len(texts):
+            yield start, end, *(np.concatenate(x) for x in zip(*waiting, strict=True))
+            waiting, start, words = [], end, 0
 
 
 def add_contexts(table: np.ndarray, buckets: np.ndarray, counts: np.ndarray) -> None:
@@ -92,9 +97,9 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
         table = np.zeros((BUCKETS, DIMENSIONS), dtype=np.int64)
         salt = 0
         for batch in batches:
-            buckets, counts = word_buckets(batch.column(0))
-            add_contexts(table, buckets, counts)
-            salt = (salt + int(buckets.sum())) % SALTS
+            for _, _, buckets, counts in word_buckets(batch.column(0)):
+                add_contexts(table, buckets, counts)
+                salt = (salt + int(buckets.sum())) % SALTS
         rows = [x.tobytes() for x in np.split(table, PARTS)]
         columns = [pa.array(range(PARTS), pa.int32()), pa.array([salt] * PARTS, pa.int32()), pa.array(rows, pa.binary())]
         yield pa.record_batch(columns, names=["part", "salt", "sums"])
@@ -110,25 +115,23 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
 
 def document_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Mean word vector, how much the words repeat overall and at once, and the logarithm of their number."""
-    buckets, counts = word_buckets(texts)
-    ends, n = np.cumsum(counts), len(counts)
-    sums = np.zeros((n, DIMENSIONS), dtype=np.float64)
-    for start in range(0, n, 256):  # few texts at once: their words' vectors are in memory
-        stop = min(n, start + 256)
-        own = buckets[ends[start] - counts[start] : ends[stop - 1]]
-        owner = np.repeat(np.arange(stop - start), counts[start:stop])
-        pairs, many = np.unique(owner * BUCKETS + own, return_counts=True)
-        weighted = vectors[pairs % BUCKETS] * many[:, None]
-        filled = np.flatnonzero(counts[start:stop])
-        if len(filled):
-            sums[start + filled] = np.add.reduceat(weighted, np.searchsorted(pairs // BUCKETS, filled), axis=0)
-    owner = np.repeat(np.arange(n), counts)
-    _, which, many = np.unique(owner * BUCKETS + buckets, return_index=True, return_counts=True)
-    squares = np.bincount(owner[which], many.astype(np.float64) ** 2, minlength=n)
-    again = np.flatnonzero((buckets[1:] == buckets[:-1]) & (owner[1:] == owner[:-1]))
-    at_once = np.bincount(owner[again], minlength=n)
-    size = np.maximum(1, counts)
-    return np.column_stack([sums / size[:, None], np.sqrt(squares) / size, at_once / size, np.log1p(counts)]).astype(np.float32)
+    out = np.zeros((len(texts), DIMENSIONS + 3), dtype=np.float32)
+    for first, end, buckets, counts in word_buckets(texts):
+        n, size = end - first, np.maximum(1, counts)
+        owner = np.repeat(np.arange(n), counts)
+        pairs, many = np.unique(owner * BUCKETS + buckets, return_counts=True)
+        owners = pairs // BUCKETS
+        for start in range(0, len(pairs), WORDS_AT_ONCE // 10):  # these pairs' vectors are in memory
+            part = slice(start, start + WORDS_AT_ONCE // 10)
+            own, starts = np.unique(owners[part], return_index=True)
+            weighted = vectors[pairs[part] % BUCKETS] * many[part, None].astype(np.float32)
+            out[first + own, :DIMENSIONS] += np.add.reduceat(weighted, starts, axis=0)
+        out[first:end, :DIMENSIONS] /= size[:, None]
+        again = np.flatnonzero((buckets[1:] == buckets[:-1]) & (owner[1:] == owner[:-1]))
+        out[first:end, DIMENSIONS] = np.sqrt(np.bincount(owners, many.astype(np.float64) ** 2, minlength=n)) / size
+        out[first:end, DIMENSIONS + 1] = np.bincount(owner[again], minlength=n) / size
+        out[first:end, DIMENSIONS + 2] = np.log1p(counts)
+    return out
 
 
 class Network(NamedTuple):
