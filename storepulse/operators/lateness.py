@@ -8,27 +8,16 @@ in its other, open windows.
 
 The batch form needs, for every event, the running maximum of event time
 over all earlier arrivals. A single ordered window over the whole input would
-run in one task, so the scan is split into arrival ranges of about equal
-size: their bounds are approximate quantiles of the arrival times (one
-column, read once), and each event's range is found by binary search over
-those bounds (``Bucketizer``), so the split is the same on every evaluation
-and after any recomputation. One window pass per range yields both the
-running maximum inside the range and the range's own maximum; an exclusive
-prefix maximum over the per-range values (one row per range: a setting, not
-the data) is broadcast back, so no task ever holds more than its range.
-
-The per-range maxima and the scan each decode the events (Spark does not
-share the shuffle between the two uses). Decoding twice costs less than
-writing the decoded events to shared storage and reading them back, and
-because the split is deterministic a lost task recomputes the same rows.
+run in one task, so the scan is split into arrival slots of ten seconds. Each
+slot's own maximum comes from a plain aggregate, one row per slot crosses to
+the next ones as a running maximum, and the order within a slot is settled by
+a window over that slot alone. The number of slots follows from the time
+covered, not from the data or the cluster.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.operators.windows import (
@@ -39,72 +28,39 @@ from storepulse.operators.windows import (
 )
 
 ARRIVAL_ORDER = ("arrival_time", "line_id")
+SLOT_MS = 10_000
 
 
-def _range_count(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def arrival_bounds(arrivals: DataFrame, ranges: int) -> list[float]:
-    """Inner bounds (epoch microseconds) splitting arrivals into ``ranges`` parts."""
-    if ranges <= 1:
-        return []
-    micros = arrivals.select(F.unix_micros("arrival_time").cast("double").alias("_us"))
-    probabilities = [i / ranges for i in range(1, ranges)]
-    quantiles = micros.approxQuantile("_us", probabilities, 1.0 / (4 * ranges))
-    return sorted(set(q for q in quantiles if q is not None))
-
-
-def with_prior_max(
-    events: DataFrame, ranges: int | None = None, arrivals: DataFrame | None = None
-) -> DataFrame:
+def with_prior_max(events: DataFrame, slot_ms: int = SLOT_MS) -> DataFrame:
     """Add ``prior_max_ms``: the latest event time (epoch ms) among events that
     arrived strictly earlier, by (arrival_time, line_id); null for the first.
 
     ``events`` needs ``arrival_time``, ``line_id`` and ``event_time``.
-    ``arrivals`` (any frame with ``arrival_time``, by default ``events``)
-    supplies the range bounds; the raw table is the cheapest choice.
     """
-    n = ranges or _range_count(events.sparkSession)
-    bounds = arrival_bounds(arrivals if arrivals is not None else events, n)
-    keyed = events.withColumn("_ms", F.unix_millis("event_time")).withColumn(
-        "_us", F.unix_micros("arrival_time").cast("double")
+    slotted = events.withColumns(
+        {"_ms": F.unix_millis("event_time"), "_slot": F.floor(F.unix_millis("arrival_time") / slot_ms)}
     )
-    if bounds:
-        splits = [-math.inf, *bounds, math.inf]
-        ranged = Bucketizer(splits=splits, inputCol="_us", outputCol="_range", handleInvalid="keep").transform(keyed)
-    else:
-        ranged = keyed.withColumn("_range", F.lit(0.0))
-    earlier = Window.partitionBy("_range").orderBy(*ARRIVAL_ORDER).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    whole = Window.partitionBy("_range")
-    local = ranged.withColumn("_local", F.max("_ms").over(earlier)).withColumn(
-        "_range_max", F.max("_ms").over(whole)
-    )
-    per_range = local.groupBy("_range").agg(F.max("_range_max").alias("_range_max"))
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_range.select("_range", F.max("_range_max").over(earlier_ranges).alias("_carried"))
-    joined = local.join(F.broadcast(carried), "_range", "left")
+    per_slot = slotted.groupBy("_slot").agg(F.max("_ms").alias("_slot_max"))
+    earlier_slots = Window.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slot.select("_slot", F.max("_slot_max").over(earlier_slots).alias("_carried"))
+    earlier = Window.partitionBy("_slot").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    local = slotted.withColumn("_local", F.max("_ms").over(earlier))
     prior = F.greatest(F.col("_local"), F.col("_carried"))
-    return joined.withColumn("prior_max_ms", prior).drop("_ms", "_us", "_range", "_local", "_range_max", "_carried")
+    joined = local.join(carried, "_slot")
+    return joined.withColumn("prior_max_ms", prior).drop("_ms", "_slot", "_local", "_carried")
 
 
-def watermarks(
-    events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, arrivals: DataFrame | None = None
-) -> DataFrame:
+def watermarks(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Per event, the watermark after it: latest event time up to and including it, minus the delay."""
-    prior = with_prior_max(events, arrivals=arrivals)
+    prior = with_prior_max(events)
     own = F.unix_millis("event_time")
     latest = F.greatest(F.col("prior_max_ms"), own)
     return prior.withColumn("watermark", F.timestamp_millis(latest - F.lit(delay_ms)))
 
 
-def late_pairs(
-    events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, arrivals: DataFrame | None = None
-) -> DataFrame:
+def late_pairs(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Every (event, window) pair the live job drops, with the watermark it met."""
-    prior = with_prior_max(events, arrivals=arrivals).where(F.col("prior_max_ms").isNotNull())
+    prior = with_prior_max(events).where(F.col("prior_max_ms").isNotNull())
     windows = assign_windows(prior)
     limit = F.col("prior_max_ms") - F.lit(delay_ms)
     return windows.where(F.unix_millis("window_end") <= limit).withColumn(
@@ -112,11 +68,9 @@ def late_pairs(
     )
 
 
-def on_time_pairs(
-    events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, arrivals: DataFrame | None = None
-) -> DataFrame:
+def on_time_pairs(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Every (event, window) pair the live job keeps."""
-    windows = assign_windows(with_prior_max(events, arrivals=arrivals))
+    windows = assign_windows(with_prior_max(events))
     limit = F.col("prior_max_ms") - F.lit(delay_ms)
     return windows.where(F.col("prior_max_ms").isNull() | (F.unix_millis("window_end") > limit))
 

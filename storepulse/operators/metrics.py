@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.events import decode_lines, with_events
@@ -45,6 +45,11 @@ def product_events(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return events.where(F.col("product_id").isNotNull())
 
 
+def _flag(event_type: str) -> Column:
+    """1 for events of exactly this type, 0 for all others, also without a type."""
+    return F.when(F.col("event_type") == F.lit(event_type), 1).otherwise(0)
+
+
 def event_measures(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Flags, whole units and exact revenue (``revenue_exact``, a decimal) per event."""
     is_purchase = F.col("event_type") == F.lit("purchase")
@@ -56,9 +61,9 @@ def event_measures(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *keep,
         "product_id",
         category_or_unknown(F.col("category")).alias("category"),
-        (F.col("event_type") == F.lit("click")).cast("int").alias("click"),
-        (F.col("event_type") == F.lit("add_to_cart")).cast("int").alias("add_to_cart"),
-        is_purchase.cast("int").alias("purchase"),
+        _flag("click").alias("click"),
+        _flag("add_to_cart").alias("add_to_cart"),
+        _flag("purchase").alias("purchase"),
         units.alias("units"),
         line_revenue(units, price).alias("revenue_exact"),
     )

@@ -64,26 +64,15 @@ def window_counts(
     events: DataFrame,
     size: str = WINDOW_SIZE,
     slide: str | None = WINDOW_SLIDE,
-    with_event_times: bool = False,
 ) -> DataFrame:
-    """Events per (product_id, window); windows without events have no row.
-
-    ``with_event_times`` also keeps each window's ``first_event`` and
-    ``last_event`` times, from which the overall earliest and latest event
-    times follow without reading the events again.
-    """
+    """Events per (product_id, window); windows without events have no row."""
     win = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-    aggs = [F.count("*").alias("count")]
-    if with_event_times:
-        aggs += [F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")]
-    counts = events.groupBy(F.col("product_id"), win.alias("_w")).agg(*aggs)
-    extra = ["first_event", "last_event"] if with_event_times else []
+    counts = events.groupBy(F.col("product_id"), win.alias("_w")).agg(F.count("*").alias("count"))
     return counts.select(
         "product_id",
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),
         "count",
-        *extra,
     )
 
 
@@ -103,18 +92,16 @@ def as_alerts(counts: DataFrame, min_count: int = ALERT_MIN_COUNT) -> DataFrame:
     )
 
 
-def final_watermark(counts: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> Column:
-    """Scalar: the latest event time minus the delay, from counts made
-    ``with_event_times``. Evaluated once as a subquery over the aggregated
-    windows, whose exchange Spark reuses from the main plan."""
-    latest = counts.select(F.max("last_event")).scalar()
+def final_watermark(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> Column:
+    """Scalar: the latest event time minus the delay, one aggregate over the events before windowing."""
+    latest = events.select(F.max("event_time")).scalar()
     return F.timestamp_millis(F.unix_millis(latest) - F.lit(delay_ms))
 
 
-def closed_windows(counts: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
-    """Windows the final watermark has closed: ``window_end <= max(event_time) - delay``.
+def closed_windows(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Counts of the windows that the final watermark has closed: ``window_end <= max(event_time) - delay``.
 
-    ``counts`` must be made ``with_event_times``. The watermark is a scalar
-    subquery compared on every row; no join or single-task window is needed.
+    The watermark is a scalar subquery compared on every row; no join or
+    single-task window is needed.
     """
-    return counts.where(F.col("window_end") <= final_watermark(counts, delay_ms))
+    return window_counts(events).where(F.col("window_end") <= final_watermark(events, delay_ms))

@@ -90,10 +90,9 @@ def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     each gets a status: match, count_differs, missing_in_store, only_in_store.
     """
     events = windows.engagement_events(event_lines(spark, data_dir))
-    counts = windows.window_counts(events, with_event_times=True)
-    batch = windows.as_alerts(windows.closed_windows(counts))
-    earliest_ms = F.unix_millis(counts.select(F.min("first_event")).scalar())
-    closing_ms = F.unix_millis(windows.final_watermark(counts))
+    batch = windows.as_alerts(windows.closed_windows(events))
+    earliest_ms = F.unix_millis(events.select(F.min("event_time")).scalar())
+    closing_ms = F.unix_millis(windows.final_watermark(events))
     stored = scan_alerts(spark, data_dir)
     end_ms = alert_store.key_window_end_ms(F.col("row_key"))
     in_range = stored.where((end_ms >= earliest_ms) & (end_ms <= closing_ms)).select(

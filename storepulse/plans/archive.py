@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.sources import archive
 from storepulse.sources.storage import new_folder
-from storepulse.sources.tables import backfill_lines, day_bounds, event_lines
+from storepulse.sources.tables import backfill_lines, day_bounds, effective_backfill, event_lines, read_table
 
 ARCHIVE_COLUMNS = ("line_id", "year", "month", "day", "hour", "line")
 BACKFILL_COLUMNS = ("file_name", "year", "month", "day", "hour", "line_no", "line")
 
 
 def archive_raw(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
-    """Write every received line verbatim under its arrival hour (one file per
-    10 s roll) and return the archived rows with their line ids."""
+    """Write every received line verbatim under its arrival hour and return the archived rows with their line ids."""
     root = archive_root or new_folder(spark, "raw-archive")
     rows = archive.archive_rows(event_lines(spark, data_dir))
     archive.write_archive(rows, root)
@@ -45,9 +44,7 @@ def scan_raw_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
         archive.archive_rows(lines.where((lines.arrival_time >= lo) & (lines.arrival_time < hi))),
         live_root,
     )
-    history = backfill_lines(spark, data_dir)
-    archive.write_backfill(
-        archive.backfill_rows(history.where((history.target_hour >= lo) & (history.target_hour < hi))),
-        history_root,
-    )
+    history = read_table(spark, data_dir, "backfill_lines")
+    history = history.where((history.target_hour >= lo) & (history.target_hour < hi))
+    archive.write_backfill(archive.backfill_rows(effective_backfill(history)), history_root)
     return archive.read_archive_day(spark, [live_root, history_root], day)

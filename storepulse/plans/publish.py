@@ -103,10 +103,9 @@ def publish_daily_metrics(
     """
     name = table
     runs = resolve_run_dates(spark, data_dir)
-    for run_id, arg in runs.where(~F.col("valid")).join(
-        read_table(spark, data_dir, "metric_runs"), "run_id"
-    ).select("run_id", "date_arg").collect():
-        log.warning("run %s failed: invalid --date %r", run_id, arg)
+    rejected = runs.where(~F.col("valid")).count()
+    if rejected:
+        log.warning("%s runs failed: invalid --date (see resolve_run_dates)", rejected)
     requested = runs.where("valid").select(
         F.date_format("run_date", "yyyy-MM-dd").alias("day")
     ).distinct()
@@ -134,13 +133,8 @@ def _publish_days(
     rebuilt = metrics.daily_metrics(
         archive_lines(spark, data_dir, days=days), observation=counted, observed_days=days
     )
-    warehouse.write_dates(spark, name, rebuilt, days)
+    warehouse.overwrite_dates(spark, name, rebuilt, days)
     counts = counted.get
-    # A date without product events has no new rows; its stale rows are cleared.
-    empty = [d for d in days if not counts.get(f"product_events_{d}")]
-    if empty:
-        warehouse.clear_dates(spark, name, empty)
-        warehouse.recover_partitions(spark, name)
     top = top_rows_per_date(spark.table(name).where(F.col("reference_date").isin(*days)), report_rows)
     by_day: dict[str, list] = {}
     for row in top.collect():

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import lateness, windows
-from storepulse.sources.tables import event_lines, read_table, utc_date
+from storepulse.sources.tables import event_lines, utc_date
 
 
 def _engagement(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
@@ -20,11 +20,6 @@ def _engagement(spark: SparkSession, data_dir: str, with_arrival: bool = False)
     return windows.engagement_events(event_lines(spark, data_dir), keep=keep)
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrival times of all received lines: the cheap source of range bounds."""
-    return read_table(spark, data_dir, "event_lines").select("arrival_time")
-
-
 def assign_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every engagement event in each of its four 20 s windows sliding by 5 s."""
     placed = windows.assign_windows(_engagement(spark, data_dir))
@@ -49,39 +44,30 @@ def trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts a live run stores when nothing is late: windows closed by the
     final watermark that reach the threshold."""
-    counts = windows.window_counts(_engagement(spark, data_dir), with_event_times=True)
-    return windows.as_alerts(windows.closed_windows(counts))
+    return windows.as_alerts(windows.closed_windows(_engagement(spark, data_dir)))
 
 
 def watermark_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared watermark after each engagement event, in arrival order."""
-    marked = lateness.watermarks(
-        _engagement(spark, data_dir, with_arrival=True), arrivals=_arrivals(spark, data_dir)
-    )
+    marked = lateness.watermarks(_engagement(spark, data_dir, with_arrival=True))
     return marked.select("line_id", "event_time", "watermark")
 
 
 def drop_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (event, window) pair the live job drops because the window had closed."""
-    late = lateness.late_pairs(
-        _engagement(spark, data_dir, with_arrival=True), arrivals=_arrivals(spark, data_dir)
-    )
+    late = lateness.late_pairs(_engagement(spark, data_dir, with_arrival=True))
     return late.select("line_id", "product_id", "window_start", "window_end", "watermark")
 
 
 def trend_counts_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product window, the events not late for it; open windows included."""
-    kept = lateness.on_time_pairs(
-        _engagement(spark, data_dir, with_arrival=True), arrivals=_arrivals(spark, data_dir)
-    )
+    kept = lateness.on_time_pairs(_engagement(spark, data_dir, with_arrival=True))
     return kept.groupBy("product_id", "window_start", "window_end").agg(F.count("*").alias("count"))
 
 
 def late_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day: late (event, window) pairs, events affected, events lost."""
-    prior = lateness.with_prior_max(
-        _engagement(spark, data_dir, with_arrival=True), arrivals=_arrivals(spark, data_dir)
-    )
+    prior = lateness.with_prior_max(_engagement(spark, data_dir, with_arrival=True))
     counted = lateness.late_window_count(prior)
     per_window = windows.WINDOW_SIZE_MS // windows.WINDOW_SLIDE_MS
     return counted.groupBy(utc_date(F.col("arrival_time")).alias("day")).agg(

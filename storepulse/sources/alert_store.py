@@ -26,6 +26,10 @@ STORE_COLUMNS = ("row_key", "product_id", "count", "window_start", "window_end")
 QUALIFIERS = ("m:product_id", "m:count", "m:window_start", "m:window_end")
 PARTITION = "batch"
 BASE_LABEL = "base"
+VERSION_SCHEMA = (
+    "row_key STRING, product_id STRING, count BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, "
+    "written_at TIMESTAMP, batch STRING"
+)
 
 
 def key_window_end_ms(row_key: Column) -> Column:
@@ -99,7 +103,8 @@ def _write_partition(versions: DataFrame, path: str, label: str) -> None:
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """All versions; a store that has no alert yet gives no row."""
+    return spark.read.schema(VERSION_SCHEMA).parquet(path)
 
 
 def latest_rows(versions: DataFrame, keep_stamp: bool = False) -> DataFrame:

@@ -44,21 +44,20 @@ def archive_rows(lines: DataFrame) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, root: str) -> None:
-    """Write archive rows as text, one file per (hour folder, roll).
+    """Write archive rows as text under their year, month, day and hour of arrival.
 
-    Rows are shuffled by roll so that each roll is written by one task, and
-    sorted by line id within it to keep arrival order in the file. Rewriting
-    the same rolls replaces them with the same content (dynamic partition
-    overwrite), so running the archive again over the same lines adds nothing.
+    Rows are dealt out by ten-second roll, so an hour's lines spread over many
+    tasks, and lie in order of arrival within a file. An hour is written as a
+    whole: writing it again replaces it, so pass all of its lines.
     """
     (
         rows.repartition(*HOUR_PARTS, "roll")
         .sortWithinPartitions(*HOUR_PARTS, "roll", "line_id")
-        .select(*HOUR_PARTS, "roll", "line")
+        .select(*HOUR_PARTS, "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\n")
-        .partitionBy(*HOUR_PARTS, "roll")
+        .partitionBy(*HOUR_PARTS)
         .text(root)
     )
 
@@ -116,7 +115,9 @@ def read_archive_day(spark: SparkSession, roots: list[str], day: str) -> DataFra
                 .text(f"{base}/year={y}/month={m}/day={d}")
                 .select(F.col("hour").cast("int").alias("hour"), F.col("value").alias("line"))
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
         out = frame if out is None else out.unionByName(frame)
     if out is None or out.isEmpty():

@@ -2,14 +2,11 @@
 
 Outputs that must survive lost executors (the archive, the alert store, the
 metrics table, streaming checkpoints) live under ``spark.checkpoint.dir``,
-which a cluster points at shared storage. The setting is read from the
-session. Only a local session (tests, a laptop) without it gets a fresh
-folder of its own, because there the local disk is the whole cluster.
+which has to be on storage that the driver and all executors share.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,14 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: point it at shared storage so "
-                "written tables and checkpoints survive executor loss"
-            )
-        root = tempfile.mkdtemp(prefix="storepulse-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        raise RuntimeError("spark.checkpoint.dir is not set: point it at storage that all executors share")
     return root.rstrip("/")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.metrics import METRIC_COLUMNS
@@ -63,9 +63,8 @@ def register_table(
 ) -> str:
     """Create the database and the external partitioned table if absent.
 
-    Idempotent: a second call changes nothing. If the name already points at
-    another folder, the catalog entry is re-created over ``table_dir``
-    (dropping an external table leaves its files). Returns the qualified name.
+    Idempotent: a second call changes nothing. A table of that name over
+    another folder is never touched: that is an error. Returns the qualified name.
     """
     location = f" LOCATION '{database_dir}'" if database_dir else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
@@ -73,7 +72,7 @@ def register_table(
     if spark.catalog.tableExists(f"{database}.{table}") and not _same_folder(
         table_location(spark, name), table_dir
     ):
-        spark.sql(f"DROP TABLE {name}")
+        raise ValueError(f"{name} already lies over {table_location(spark, name)}, not {table_dir}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({TABLE_DDL_COLUMNS}) "
         f"USING PARQUET PARTITIONED BY (reference_date) LOCATION '{table_dir}'"
@@ -109,25 +108,31 @@ def clear_dates(spark: SparkSession, name: str, dates: Iterable[str]) -> None:
         )
 
 
-def write_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: Iterable[str]) -> None:
-    """Replace the partitions of the dates in ``dates`` that ``metrics`` has rows for.
+def write_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: Iterable[str]) -> list[str]:
+    """Replace the partitions of the dates in ``dates`` that ``metrics`` has rows for; return the others.
 
     Written by path with a dynamic partition overwrite (honoured there for
     every session, whatever its default overwrite mode), then made visible.
     """
     wanted = sorted({dt.date.fromisoformat(d).isoformat() for d in dates})
+    if not wanted:
+        return []
+    seen = Observation("written_dates")
     rows = metrics.select(*METRIC_COLUMNS).where(F.col("reference_date").isin(*wanted))
+    rows = rows.observe(seen, *[F.count(F.when(F.col("reference_date") == d, 1)).alias(d) for d in wanted])
     write_partitions(rows, table_location(spark, name))
     recover_partitions(spark, name)
+    return [d for d in wanted if not seen.get.get(d)]
 
 
 def overwrite_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: Iterable[str]) -> None:
     """Replace the rows of each date in ``dates`` by the rows of ``metrics`` for it.
 
-    Each date's partition is first cleared, then all new rows are written in
-    one dynamic partition overwrite, so the metrics are computed once and a
-    date left without rows keeps no stale rows. Other dates are untouched.
+    The new rows are written first, in one dynamic partition overwrite, and only
+    then are dates left without rows emptied: if the metrics can't be computed,
+    the published rows stay. Other dates are untouched.
     """
-    dates = list(dates)
-    clear_dates(spark, name, dates)
-    write_dates(spark, name, metrics, dates)
+    empty = write_dates(spark, name, metrics, dates)
+    if empty:
+        clear_dates(spark, name, empty)
+        recover_partitions(spark, name)

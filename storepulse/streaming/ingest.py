@@ -110,14 +110,18 @@ def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
 
 
 def archived_lines_with_ids(archived: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Delivered records (``line_id``, ``arrival_time``, ``line``) that the archive
-    holds in their arrival folder, keyed by line id.
+    """The archive's lines with the ids of the delivered records (``line_id``, ``arrival_time``, ``line``).
 
-    The archive side is reduced to distinct (folder, text) keys before the
-    semi join, so repeated texts do not multiply rows.
+    The archive must hold every delivered text in its arrival folder exactly as
+    often as it was delivered; otherwise this is an error. Digests stand for
+    the texts, so no line crosses a shuffle.
     """
-    keys = archived.select(*HOUR_PARTS, "line").distinct()
     rows = delivered.select("line_id", *utc_folder_parts(F.col("arrival_time")), "line")
-    return rows.join(keys, [*HOUR_PARTS, "line"], "left_semi").select(
-        "line_id", *HOUR_PARTS, "line"
+    digest = F.sha2("line", 256).alias("digest")
+    copies = archived.select(*HOUR_PARTS, digest, F.lit(1).alias("n")).unionByName(
+        rows.select(*HOUR_PARTS, digest, F.lit(-1).alias("n"))
     )
+    differing = copies.groupBy(*HOUR_PARTS, "digest").agg(F.sum("n").alias("n")).where("n != 0").count()
+    if differing:
+        raise ValueError(f"{differing} texts are not in the archive as often as they were delivered")
+    return rows

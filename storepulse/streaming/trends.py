@@ -17,6 +17,8 @@ failure replaces that same partition and leaves the store unchanged.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,9 +65,8 @@ def emit_trends(
 
     ``sink_format="console"`` prints the lines instead of storing them.
     """
-    spark = lines.sparkSession
     rows = window_count_stream(lines).select(
-        "product_id", "window_start", "window_end", trend_json(spark).alias("trend")
+        "product_id", "window_start", "window_end", trend_json().alias("trend")
     )
     writer = rows.writeStream.outputMode("append").format(sink_format).option(
         "checkpointLocation", checkpoint_dir
@@ -75,22 +76,31 @@ def emit_trends(
     return _trigger(writer, replay).start(sink_dir)
 
 
+def _query_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the query when its checkpoint began."""
+    return json.loads(spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()[0])["id"]
+
+
 def stream_trend_alerts(
     lines: DataFrame,
     store_dir: str,
     checkpoint_dir: str,
     replay: bool = False,
     min_count: int = windows.ALERT_MIN_COUNT,
-    stream_name: str = "trends",
 ) -> StreamingQuery:
     """The live job: upsert every closed window counting at least ``min_count``.
 
-    ``stream_name`` labels this job's writes in the store; keep it fixed
-    across restarts of the same checkpoint.
+    Writes are labelled by the streaming query's id, which its checkpoint keeps,
+    and the batch number. A restart replaces its own unfinished batch; jobs
+    with checkpoints of their own add to the same store.
     """
+    query_id: list[str] = []
+
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         alerts = windows.as_alerts(batch, min_count)
-        label = f"stream-{stream_name}-{batch_id:012d}"
+        if not query_id:
+            query_id.append(_query_id(batch.sparkSession, checkpoint_dir))
+        label = f"stream-{query_id[0]}-{batch_id:012d}"
         alert_store.upsert(batch.sparkSession, store_dir, alerts, label=label)
 
     writer = (

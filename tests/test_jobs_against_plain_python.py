@@ -96,8 +96,8 @@ def test_lateness_does_not_depend_on_range_count(spark, mid_dir):
     from storepulse.sources.tables import event_lines
 
     eng = windows.engagement_events(event_lines(spark, mid_dir), keep=("line_id", "arrival_time"))
-    one = {(r.line_id, r.prior_max_ms) for r in lateness.with_prior_max(eng, ranges=1).collect()}
-    many = {(r.line_id, r.prior_max_ms) for r in lateness.with_prior_max(eng, ranges=13).collect()}
+    one = {(r.line_id, r.prior_max_ms) for r in lateness.with_prior_max(eng, slot_ms=10**12).collect()}
+    many = {(r.line_id, r.prior_max_ms) for r in lateness.with_prior_max(eng, slot_ms=1000).collect()}
     assert one == many
 
 

@@ -5,6 +5,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from storepulse.sources import alert_store, archive, warehouse
 from storepulse.sources.tables import effective_backfill
 
@@ -143,5 +145,30 @@ def test_archive_round_trip_keeps_lines_verbatim(spark, scratch):
             ("2025", "06", "02", "00", "  spaced  "),
         ]
     )
-    rolls = {r.roll for r in spark.read.option("lineSep", "\n").text(root).select("roll").distinct().collect()}
-    assert len(rolls) == 2
+    assert spark.read.text(root).columns == ["value", "year", "month", "day", "hour"]
+
+
+def test_failed_rewrite_keeps_published_rows(spark, scratch):
+    columns = "'p' product_id, 'c' category, 1L clicks, 0L add_to_cart, 0L purchases, 0L units_sold, 0D revenue"
+    old = spark.sql(f"SELECT {columns}, 0D conversion_rate_pct, '2025-01-02' reference_date")
+    warehouse.write_partitions(old, f"{scratch}/m")
+    name = warehouse.register_table(spark, f"{scratch}/m", database="kept_shop", database_dir=f"{scratch}/db")
+    warehouse.recover_partitions(spark, name)
+    broken = old.withColumn("clicks", F.raise_error(F.lit("no metrics")).cast("bigint"))
+    with pytest.raises(Exception, match="no metrics"):
+        warehouse.overwrite_dates(spark, name, broken, ["2025-01-02"])
+    assert spark.table(name).count() == 1
+    warehouse.overwrite_dates(spark, name, old.where("false"), ["2025-01-02"])
+    assert spark.table(name).count() == 0
+
+
+def test_table_over_another_folder_is_never_replaced(spark, scratch):
+    warehouse.register_table(spark, f"{scratch}/one", database="fixed_shop", database_dir=f"{scratch}/db")
+    with pytest.raises(ValueError, match="already lies over"):
+        warehouse.register_table(spark, f"{scratch}/two", database="fixed_shop")
+
+
+def test_store_without_alerts_reads_as_empty(spark, scratch):
+    none = spark.createDataFrame([], alert_store.VERSION_SCHEMA)
+    alert_store.write_store(none, f"{scratch}/store")
+    assert alert_store.read_store(spark, f"{scratch}/store").count() == 0

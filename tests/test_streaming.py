@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from storepulse.plans import trends as batch_trends
 from storepulse.sources import alert_store
 from storepulse.streaming import feed, ingest, trends
@@ -122,3 +124,25 @@ def test_alert_stream_replay_changes_nothing(spark, scratch):
     assert sorted(alert_store.read_store(spark, store).collect()) == first
     assert {r.product_id for r in first} == {"A"}
     assert all(r["count"] >= 3 for r in first)
+
+
+def test_live_jobs_with_own_checkpoints_share_a_store(spark, scratch):
+    store = f"{scratch}/store"
+    for product in ("left", "right"):
+        events = [(product, second) for second in (0, 1, 2)]
+        _stage(spark, f"{scratch}/{product}", _records([events, [("later", 300)], [("later", 301)]]))
+        lines = ingest.read_landing(spark, f"{scratch}/{product}/landing/f=*")
+        trends.stream_trend_alerts(lines, store, f"{scratch}/cp-{product}", replay=True).awaitTermination()
+    assert {r.product_id for r in alert_store.read_store(spark, store).collect()} == {"left", "right"}
+
+
+def test_archive_check_sees_a_lost_copy(spark):
+    records = [(1, T0, "same"), (2, T0, "same"), (3, T0, "other")]
+    delivered = spark.createDataFrame(records, "line_id long, arrival_time timestamp, line string")
+    folder = ("2025", "06", "01", "12")
+    kept = [(*folder, "same"), (*folder, "same"), (*folder, "other")]
+    schema = "year string, month string, day string, hour string, line string"
+    found = ingest.archived_lines_with_ids(spark.createDataFrame(kept, schema), delivered)
+    assert sorted(r.line_id for r in found.collect()) == [1, 2, 3]
+    with pytest.raises(ValueError, match="1 texts"):
+        ingest.archived_lines_with_ids(spark.createDataFrame(kept[1:], schema), delivered)
