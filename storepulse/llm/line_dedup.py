@@ -8,28 +8,40 @@ somewhere earlier.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.llm.shards import stored
+
 WINDOW = 3
 
 
-def _windows(lines: Column) -> Column:
-    """Array of (positions of the window's lines, two 64-bit hashes of them)."""
-    numbered = F.transform(lines, lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("line")))
-    kept = F.filter(numbered, lambda x: x.line != "")
-    starts = F.when(F.size(kept) >= WINDOW, F.sequence(F.lit(1), F.size(kept) - (WINDOW - 1))).otherwise(F.array().cast("array<int>"))
+def line_windows(text: str | None) -> Iterator[tuple[list[int], bytes]]:
+    """Numbers of each window's lines and a 128-bit hash of them; blanks around a line don't matter."""
+    kept = [(i, own) for i, line in enumerate((text or "").split("\n")) if (own := line.strip(" "))]
+    for start in range(len(kept) - WINDOW + 1):
+        own = kept[start : start + WINDOW]
+        joined = "\n".join(line for _, line in own).encode("utf-8", "replace")
+        yield [i for i, _ in own], hashlib.blake2b(joined, digest_size=16).digest()
 
-    def window(start: Column) -> Column:
-        own = F.slice(kept, start, F.lit(WINDOW))
-        texts = own.line
-        hashes = (F.xxhash64(texts).alias("h1"), F.xxhash64(F.lit(1), texts).alias("h2"))
-        return F.struct(own.at.alias("covers"), *hashes)
 
-    return F.transform(starts, window)
+def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["doc", "version", "covers", "hash"]
+    for batch in batches:
+        rows: list[int] = []
+        covers: list[list[int]] = []
+        hashes: list[bytes] = []
+        for row, text in enumerate(batch.column(2)):
+            for own, digest in line_windows(text.as_py()):
+                rows.append(row)
+                covers.append(own)
+                hashes.append(digest)
+        found = batch.select(["doc", "version"]).take(pa.array(rows, pa.int64()))
+        yield pa.record_batch([*found.columns, pa.array(covers, pa.list_(pa.int32())), pa.array(hashes, pa.binary())], names=names)
 
 
 def remove_repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -45,10 +57,11 @@ def remove_repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: st
     rows = documents.select(whole.alias("row"))
     body = F.col("row").getField(text)
     rows = rows.select("row", F.col("row").getField(key).alias("doc"), F.xxhash64(body).alias("version"))
-    windows = rows.select("doc", "version", F.explode(_windows(F.split(body, "\n", -1))).alias("w")).select("doc", "version", "w.*")
+    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, version long, covers array<int>, hash binary"
+    windows = stored(rows.select("doc", "version", body.alias("text")).mapInArrow(_all_windows, schema), "line-windows")
     place = F.struct("doc", "version", "covers")
-    first = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    later = windows.join(first.where("first != last").drop("last"), ["h1", "h2"]).where(place != F.col("first"))
+    first = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    later = windows.join(first.where("first != last").drop("last"), "hash").where(place != F.col("first"))
     covered = later.groupBy("doc", "version").agg(F.array_distinct(F.flatten(F.collect_set("covers"))).alias("covered"))
     covered = covered.withColumnsRenamed({"doc": "cut_doc", "version": "cut_version"})
     same = F.col("doc").eqNullSafe(F.col("cut_doc")) & (F.col("version") == F.col("cut_version"))
