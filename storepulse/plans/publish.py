@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.operators import metrics
-from storepulse.sources import warehouse
+from storepulse.sources import archive, warehouse
 from storepulse.sources.tables import archive_lines, read_table, utc_date
 
 log = logging.getLogger(__name__)
@@ -119,20 +119,18 @@ def publish_daily_metrics(
             log.warning("run for %s failed: no archived lines", d)
     accepted = [d for d in days if d in present]
     if accepted:
-        _publish_days(spark, data_dir, name, accepted, report_rows)
+        _publish_days(spark, archive_lines(spark, data_dir, days=accepted), name, accepted, report_rows)
     return spark.table(name).select(*metrics.METRIC_COLUMNS)
 
 
 def _publish_days(
-    spark: SparkSession, data_dir: str, name: str, days: Sequence[str], report_rows: int
+    spark: SparkSession, lines: DataFrame, name: str, days: Sequence[str], report_rows: int
 ) -> None:
-    """Rebuild ``days`` in one job, replace their partitions (clearing those
+    """Rebuild ``days`` from their archived ``lines`` in one job, replace their partitions (clearing those
     left without rows), and report each day's event counts (gathered in the
     same pass) and top rows by revenue."""
     counted = Observation("daily_event_counts")
-    rebuilt = metrics.daily_metrics(
-        archive_lines(spark, data_dir, days=days), observation=counted, observed_days=days
-    )
+    rebuilt = metrics.daily_metrics(lines, observation=counted, observed_days=days)
     warehouse.overwrite_dates(spark, name, rebuilt, days)
     counts = counted.get
     top = top_rows_per_date(spark.table(name).where(F.col("reference_date").isin(*days)), report_rows)
@@ -199,8 +197,40 @@ def run_daily_job(
     ``<database>.daily_product_metrics`` if absent), make it visible and report
     it. Returns the day's published rows."""
     day = resolve_date_arg(date_arg)
-    if archive_lines(spark, data_dir, day=day).isEmpty():
+    return _publish_day(spark, archive_lines(spark, data_dir, day=day), day, table_dir, database, report_rows)
+
+
+def run_archived_day(
+    spark: SparkSession,
+    archive_roots: Sequence[str],
+    table_dir: str,
+    date_arg: str | None = None,
+    database: str = warehouse.DATABASE,
+    report_rows: int = 50,
+) -> DataFrame:
+    """:func:`run_daily_job` on the text archives that the ingest and the history loads wrote."""
+    day = resolve_date_arg(date_arg)
+    lines = archive.read_archived_lines(spark, archive_roots).where(F.col("day") == F.lit(day).cast("date"))
+    return _publish_day(spark, lines, day, table_dir, database, report_rows)
+
+
+def _publish_day(
+    spark: SparkSession, lines: DataFrame, day: str, table_dir: str, database: str, report_rows: int
+) -> DataFrame:
+    if lines.isEmpty():
         raise ValueError(f"no archived lines for {day}")
     name = warehouse.register_table(spark, table_dir, database=database)
-    _publish_days(spark, data_dir, name, [day], report_rows)
+    _publish_days(spark, lines, name, [day], report_rows)
     return spark.table(name).where(F.col("reference_date") == F.lit(day)).select(*metrics.METRIC_COLUMNS)
+
+
+def publish_archive(spark: SparkSession, archive_roots: Sequence[str], table: str, report_rows: int = 50) -> DataFrame:
+    """Run the daily job for every day that the text archives hold; return the published table afterwards.
+
+    Dates without archived lines keep their rows. Running it again gives the same table.
+    """
+    lines = archive.read_archived_lines(spark, archive_roots)
+    days = sorted(row.day.isoformat() for row in lines.select("day").distinct().collect())
+    if days:
+        _publish_days(spark, lines, table, days, report_rows)
+    return spark.table(table).select(*metrics.METRIC_COLUMNS)

@@ -86,6 +86,11 @@ def _versioned(rows: DataFrame, written_at: Column) -> DataFrame:
     return rows.select(*STORE_COLUMNS, written_at.cast("timestamp").alias("written_at"))
 
 
+def create_store(spark: SparkSession, path: str) -> None:
+    """Make sure that there is a store at ``path``; one that exists stays as it is."""
+    spark.createDataFrame([], VERSION_SCHEMA).write.mode("append").partitionBy(PARTITION).parquet(path)
+
+
 def write_store(rows: DataFrame, path: str, label: str = BASE_LABEL, written_at: Column | None = None) -> None:
     """Start a store at ``path`` from whole rows (the base partition)."""
     stamp = written_at if written_at is not None else F.lit(0).cast("timestamp")

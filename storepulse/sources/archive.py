@@ -18,9 +18,12 @@ own trailing carriage return survives the round trip.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from storepulse.sources.tables import utc_folder_parts
 
@@ -98,6 +101,17 @@ def read_text_archive(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*folder, F.col("value").alias("line"))
 
 
+def read_archived_lines(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """Every line under the given roots with its archive ``day`` (DATE), which only its folder decides.
+
+    The roots themselves are read, so that of a streamed archive only committed
+    files count. A filter on ``day`` prunes folders.
+    """
+    day = F.make_date(*[F.col(c).cast("int") for c in HOUR_PARTS[:3]]).alias("day")
+    archives = [spark.read.option("lineSep", "\n").text(root).select(day, F.col("value").alias("line")) for root in roots]
+    return reduce(DataFrame.unionByName, archives)
+
+
 def read_archive_day(spark: SparkSession, roots: list[str], day: str) -> DataFrame:
     """Every line archived on ``day`` (YYYY-MM-DD) under the given roots: hour (INT) and line.
 

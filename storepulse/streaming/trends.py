@@ -94,6 +94,7 @@ def stream_trend_alerts(
     and the batch number. A restart replaces its own unfinished batch; jobs
     with checkpoints of their own add to the same store.
     """
+    alert_store.create_store(lines.sparkSession, store_dir)
     query_id: list[str] = []
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
