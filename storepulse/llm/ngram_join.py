@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.components import components
@@ -39,6 +39,8 @@ COMMON_PARTS = 14
 FEWEST_NGRAMS = 3
 #: N-grams that one task compares at once.
 BLOCK_NGRAMS = 4_000_000
+#: Bits of the filter by which texts without a candidate partner stay where they are: 4 MB for any input.
+FILTER_BITS = 1 << 25
 SIGNATURE, LINK = range(2)
 
 
@@ -195,6 +197,21 @@ def candidate_links(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.repartition("a").sortWithinPartitions("kind", "a", "b").mapInArrow(link, "a long, b long")
 
 
+def likely_in(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
+    """Rows whose key is in the one column of ``chosen``, and some others; the rows are not shuffled."""
+
+    def slot(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+
+    chosen_slot, place = slot(chosen.columns[0]), F.bitmap_bit_position(slot(key))
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(chosen_slot)).alias("bits")
+    filters = chosen.groupBy(F.bitmap_bucket_number(chosen_slot).alias("bucket")).agg(bits)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = F.getbit(byte, (place % 8).cast("int")) == 1
+    near = rows.join(F.broadcast(filters), (F.bitmap_bucket_number(slot(key)) == F.col("bucket")) & marked)
+    return near.select(*[rows[c] for c in rows.columns])
+
+
 def similar_groups(documents: DataFrame, similarity: Similarity, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``.
 
@@ -214,7 +231,8 @@ def similar_groups(documents: DataFrame, similarity: Similarity, *, key: str = "
     placed = members.join(blocks, "component").withColumn("block", F.pmod("set", "blocks").cast("int"))
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.struct(F.least(x, "block").alias("i"), F.greatest(x, "block").alias("j")))
     placed = placed.select("doc", "component", others.alias("pairs"))
-    texts = rows.join(placed, rows.doc_id == placed.doc).select("component", F.explode("pairs").alias("pair"), "text")
+    near = likely_in(rows, "doc_id", members.select("doc"))
+    texts = near.join(placed, F.col("doc_id") == F.col("doc")).select("component", F.explode("pairs").alias("pair"), "text")
 
     def compare(table: pa.Table) -> pa.Table:
         sets: dict[int, np.ndarray] = {}

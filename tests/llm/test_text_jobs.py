@@ -10,13 +10,14 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storepulse.llm import mixing, token_files, warc
 from storepulse.llm.decontamination import mark_contamination
 from storepulse.llm.line_dedup import remove_repeated_lines
 from storepulse.llm.main_text import extract, extract_main_text
-from storepulse.llm.ngram_join import Similarity, similar_groups
+from storepulse.llm.ngram_join import Similarity, likely_in, similar_groups
 from storepulse.llm.pretokens import PretokenEncoder, tokenizer_settings
 from storepulse.llm.quality import score_quality
 from storepulse.llm.token_counts import count_tokens
@@ -232,3 +233,13 @@ def test_empty_tables(spark, scratch, settings):
         extract_main_text(pages),
     ]
     assert [x.count() for x in results] == [0] * len(results)
+
+
+def test_filter_keeps_every_chosen_row_and_few_others(spark):
+    rows = spark.range(-3000, 3000).selectExpr("IF(id = 0, NULL, id) AS doc_id", "'x' AS text")
+    chosen = rows.where("doc_id % 7 = 0").select(F.col("doc_id").alias("doc"))
+    kept = likely_in(rows, "doc_id", chosen)
+    wanted = {row.doc for row in chosen.collect()}
+    found = {row.doc_id for row in kept.collect()}
+    assert kept.columns == rows.columns and wanted <= found and len(found) < len(wanted) + 20
+    assert likely_in(rows, "doc_id", chosen.limit(0)).count() == 0
