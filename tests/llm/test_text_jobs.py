@@ -118,6 +118,18 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert got == {1: (rows[0][1], 0), 2: ("x\ny", 3), 3: ("r", 4), 4: ("a\nb", 0), 5: (None, 0)}
 
 
+def test_repeated_passages_of_few_lines_go(spark):
+    draw = random.Random(6)
+    passage = [" ".join(draw.choices(["sun", "moon", "star", "Mr.", "sky"], k=draw.randint(2, 30))) + "." for _ in range(5)]
+    long = " ".join([*passage, " ".join(f"w{i}" for i in range(50))])
+    rows = [(1, "one line", "s", 1), (2, "one line", "s", 1), (3, "two\n\nlines", "s", 1), (4, " two\nlines", "s", 1)]
+    rows += [(5, f"before\n{long}", "s", 1), (6, f"{long}\nafter", "s", 1), (7, f"This sentence has eight words of its own. {long}", "s", 1)]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert {k: got[k] for k in (1, 3, 5)} == {k: (rows[k - 1][1], 0) for k in (1, 3, 5)}
+    assert {k: got[k] for k in (2, 4, 6)} == {2: ("", 1), 4: ("", 2), 6: ("after", 1)}
+    assert got[7] == ("This sentence has eight words of its own.", 1)
+
+
 def test_mixture_meets_its_weights(spark):
     rows = [(i, "t" * 10, None if i % 10 == 0 else f"s{i % 2}", 5) for i in range(20_000)]
     documents = spark.createDataFrame(rows, DOCUMENT)
