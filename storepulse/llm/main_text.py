@@ -1,9 +1,11 @@
 """Main text of web pages by composite text density.
 
 Every element of a page gets a density: characters outside links for each tag.
-The element whose children have the largest sum of densities holds the article.
-The lowest density on the way from it to the page's body is the threshold for
-other parts beside that way, such as a headline above the article's column.
+The element whose children have the largest sum of densities is the article's
+column. What holds it counts as a whole, so that headlines and short sections
+stay: the page's article or main element, or else the nearest element that also
+has the headline, without its lists of links. The lowest density on the way from
+the column to the page's body is the threshold for parts further out.
 Parts with a role of their own (menus, notices, forms, comments) never count.
 """
 
@@ -43,13 +45,17 @@ CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td
 SCOPES = frozenset("ol ul dl table body".split())
 
 
+def _is_main(tag: str, attrs: dict[str, str | None]) -> bool:
+    return tag == "main" or "main" in (attrs.get("role") or "").lower().split()
+
+
 class _Page(HTMLParser):
     """Elements as parallel lists, parents first, and pieces of text with their element and block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ignored = ["body"], [0], [False]
-        self.in_link = [False]
+        self.in_link, self.is_main = [False], [False]
         self.open = [0]
         self.block = 0
         self.pieces: list[tuple[int, int, str]] = []
@@ -79,20 +85,21 @@ class _Page(HTMLParser):
         self.parents.append(above)
         self.ignored.append(self.ignored[above] or self._ignores(tag, dict(attrs)))
         self.in_link.append(self.in_link[above] or tag == "a")
+        self.is_main.append(_is_main(tag, dict(attrs)))
         self.open.append(len(self.tags))
         self.tags.append(tag)
 
     def _ignores(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in DROPPED or "hidden" in attrs:
             return True
-        in_article = any(self.tags[x] in ("article", "main") for x in self.open)
+        in_article = any(self.tags[x] == "article" or self.is_main[x] for x in self.open)
         if tag == "header" and not in_article:
             return True
         names = " ".join(attrs.get(x) or "" for x in ("class", "id", "role"))
         words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())) if names.strip() else set()
         if words & COMMENTS:
             return True
-        if tag in HEADINGS or tag in ("article", "main"):
+        if tag in HEADINGS or tag == "article" or _is_main(tag, attrs):
             return False
         return bool(words & AROUND) or ("header" in words and not in_article)
 
@@ -106,38 +113,60 @@ class _Page(HTMLParser):
             self.pieces.append((self.open[-1], self.block, data))
 
 
+def _with_headline(page: _Page) -> list[bool]:
+    """For each element, whether it is or holds a heading of the page's highest level that has text."""
+    heading = [0] * len(page.tags)
+    for i in range(1, len(page.tags)):
+        heading[i] = i if page.tags[i] in HEADINGS else heading[page.parents[i]]
+    found = {heading[node] for node, _, text in page.pieces if heading[node] and text.strip()}
+    highest = min((page.tags[i] for i in found), default="")
+    holds = [i in found and page.tags[i] == highest for i in range(len(page.tags))]
+    for i in range(len(page.tags) - 1, 0, -1):
+        holds[page.parents[i]] |= holds[i]
+    return holds
+
+
 def _chosen(page: _Page) -> list[bool]:
     """For each element, whether its text belongs to the article."""
     n = len(page.tags)
     chars, tags, sums = [0] * n, [0 if page.ignored[i] else 1 for i in range(n)], [0.0] * n
+    linked = [0] * n
     for node, _, text in page.pieces:
-        if not page.in_link[node]:
-            chars[node] += len(text) - text.count(" ")
+        (linked if page.in_link[node] else chars)[node] += len(text) - text.count(" ")
     density = [0.0] * n
     for i in range(n - 1, -1, -1):
         density[i] = chars[i] / tags[i] if tags[i] else 0.0
         if i:
             above = page.parents[i]
             chars[above] += chars[i]
+            linked[above] += linked[i]
             tags[above] += tags[i]
             sums[above] += density[i]
     best = max(range(n), key=lambda i: (sums[i], -i))
     path = [best]
     while path[-1]:
         path.append(page.parents[path[-1]])
-    holder = next((i for i in reversed(path) if page.tags[i] == "article"), None)
+    article = next((i for i in reversed(path) if page.tags[i] == "article"), None)
+    holder = article if article is not None else next((i for i in reversed(path) if page.is_main[i]), None)
     threshold = min(density[i] for i in path)
     taken = [False] * n
-    for i in range(n):
-        if i in (best, holder):
+    if holder is None:
+        headline = _with_headline(page)
+        around = path[: next((k for k, i in enumerate(path) if headline[i]), 0) + 1]
+        for i in around:
             taken[i] = True
-        elif i:
-            above = page.parents[i]
-            beside = holder is None and above in path[1:] and i not in path and density[i] >= threshold > 0
+    else:
+        headline, around = [], []
+        taken[holder] = True
+    for i in range(1, n):
+        above = page.parents[i]
+        if taken[i]:
+            continue
+        if above in around[1:]:
+            taken[i] = headline[i] or linked[i] <= chars[i] or density[i] >= threshold > 0
+        else:
+            beside = article is None and above in path[1:] and i not in path and density[i] >= threshold > 0
             taken[i] = taken[above] or beside
-    if best and holder is None:  # text that stands by itself between the parts of the way
-        for i in path[1:]:
-            taken[i] = False
     return taken
 
 

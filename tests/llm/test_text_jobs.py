@@ -112,6 +112,16 @@ def test_main_text(spark):
     assert sorted(r.n_chars for r in rows.collect()) == [0, 0, len("\n\n".join(blocks))]
 
 
+def test_headline_and_short_sections_stay_beside_long_paragraphs():
+    headline, short = "A headline of about fifty characters, as many have", "A short section."
+    column = [f"{number} paragraph. " + "It has some words of the article. " * 9 for number in ("First", "Second", "Third")]
+    inner = f"<h1>{headline}</h1><div>{''.join(f'<p>{x}</p>' for x in column)}</div><div><h2>Note</h2><p>{short}</p></div>"
+    expected = "\n\n".join([headline, *(x.strip() for x in column), "Note", short])
+    links = "<div><a href=/a>Another page</a> <a href=/b>One more page</a></div>"
+    for page in (f"<div>{links}{inner}</div>", f"{links}<main>{inner}</main>", f"{links}<div role=main>{inner}</div>", links + inner):
+        assert extract(page) == expected
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     rows = [(1, "a\nb\n\nc\nd", "s", 1), (2, "x\na\nb\nc\ny", "s", 1), (3, "r\nr\nr\nr\nr", "s", 1), (4, "a\nb", "s", 1), (5, None, "s", 1)]
     got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(spark.createDataFrame(rows, DOCUMENT)).collect()}
