@@ -1,11 +1,12 @@
 """Joins documents whose sets of word n-grams are nearly equal, and finds their groups.
 
 1. Each text gives its set of distinct n-grams as ordered hashes, and
-   signatures: hashes of the parts that fixed ranges of the hash order cut from
-   the set. Two sets that link differ in a bounded number of n-grams, so some
-   part is the same in both. Small sets have more parts than n-grams that may
-   differ; for large ones the chance that a pair at the very limit has no common
-   part is below one in a million.
+   signatures. Those of a small set are the pairs among its first n-grams: two
+   sets that link have so many in common that they always share such a pair.
+   Those of a large set are hashes of the parts that fixed ranges of the hash
+   order cut from it. Two sets that link differ in a bounded number of n-grams,
+   so some part is the same in both; the chance that a pair at the very limit has
+   no common part is a few in a million at most.
 2. Sets that share a signature are candidates; their connected groups are small.
 3. Within each group a prefix tree (see ``prefix_tree``) finds the real links.
 
@@ -31,6 +32,8 @@ from storepulse.llm.textscan import byte_words, mix, text_slices, word_codes
 #: Words are set apart by blanks and the control characters from tab to carriage return.
 _BYTES = np.arange(256)
 WORD_CODES = word_codes((_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13)))
+#: Sets of up to so many n-grams never miss a partner.
+SMALL_SET = 40
 #: Parts beyond the number of n-grams that may differ, since a part can be empty.
 SPARE_PARTS = 3
 #: Parts without a difference that a pair at the limit has on average, if it has many parts.
@@ -96,6 +99,28 @@ def set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, ids.astype(np.int64), 0)
 
 
+def small_set_signatures(hashes: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Signatures, and the places of their sets, that a small set shares with every set it links with.
+
+    Linked sets have at least ``least`` n-grams in common. The second of these in
+    hash order has ``least - 2`` more after it, so it is among the first
+    ``size - least + 2`` of either set. Where one common n-gram is enough for a
+    link, single n-grams are signatures too.
+    """
+    starts = np.cumsum(sizes) - sizes
+    out, owners = [], []
+    for size in np.unique(sizes[(sizes > 0) & (sizes * similarity.part <= SMALL_SET * similarity.whole)]).tolist():
+        if not similarity.differing(size * similarity.whole // similarity.part):
+            continue  # only equal sets link
+        least = -(-size * similarity.part // similarity.whole)
+        own = np.flatnonzero(sizes == size)
+        first = hashes[starts[own][:, None] + np.arange(min(size, size - least + 2))]
+        a, b = np.triu_indices(first.shape[1], int(least > 1))
+        out.append(mix(first[:, a] ^ mix(first[:, b] + np.uint64(1))).ravel().view(np.int64))
+        owners.append(np.repeat(own, len(a)))
+    return out, owners
+
+
 def signatures(hashes: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the sets and the place of the set that each belongs to."""
     # Sizes fall into classes, each with its number of parts; a set also joins the next class if a partner may be there.
@@ -107,9 +132,9 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, similarity: Similarity) ->
     first = np.searchsorted(limits, sizes, side="right")
     reach = np.searchsorted(limits, sizes * similarity.whole // similarity.part, side="right")
     ends = np.cumsum(sizes)
-    out, owners = [], []
+    out, owners = small_set_signatures(hashes, sizes, similarity)
     for step in range(int((reach - first).max(initial=0)) + 1):
-        own = np.flatnonzero((first + step <= reach) & (sizes > 0))
+        own = np.flatnonzero((first + step <= reach) & (sizes > SMALL_SET))
         top = limits[np.minimum(first[own] + step, len(limits) - 1)] - 1
         differing = similarity.differing(top)
         own, differing = own[differing > 0], differing[differing > 0]

@@ -17,9 +17,10 @@ from storepulse.llm import mixing, token_files, warc
 from storepulse.llm.decontamination import mark_contamination
 from storepulse.llm.line_dedup import remove_repeated_lines
 from storepulse.llm.main_text import extract, extract_main_text
-from storepulse.llm.ngram_join import Similarity, likely_in, similar_groups
+from storepulse.llm.ngram_join import Similarity, likely_in, ngram_sets, signatures, similar_groups
 from storepulse.llm.pretokens import PretokenEncoder, tokenizer_settings
 from storepulse.llm.quality import score_quality
+from storepulse.llm.textscan import text_slices
 from storepulse.llm.token_counts import count_tokens
 from storepulse.llm.vector_links import link_vectors
 
@@ -208,6 +209,27 @@ def test_similar_groups(spark):
     assert {r.doc_id: r.n_shingles for r in got if r.doc_id is not None} == {k: len(v) for k, v in sets.items()}
 
 
+@pytest.mark.parametrize("similarity", [Similarity(5, 80, 100), Similarity(3, 90, 100), Similarity(2, 40, 100)])
+def test_small_linked_sets_always_share_a_signature(similarity):
+    draw = random.Random(9)
+    texts = []
+    for i in range(6000):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(8 if i % 2 else draw.randint(1, 50))]
+        texts += [" ".join(words), " ".join([*words[i % 3 // 2 :], "more"])]
+    linked = 0
+    for _, _, data, offsets in text_slices(pa.array(texts)):
+        hashes, sizes = ngram_sets(data, offsets, similarity.words)
+        sets = [set(part.tolist()) for part in np.split(hashes, np.cumsum(sizes)[:-1])]
+        marks = defaultdict(set)
+        for mark, owner in zip(*(x.tolist() for x in signatures(hashes, sizes, similarity)), strict=True):
+            marks[owner].add(mark)
+        for i in range(len(sets) - 1):
+            if similarity.whole * len(sets[i] & sets[i + 1]) >= similarity.part * len(sets[i] | sets[i + 1]):
+                linked += 1
+                assert marks[i] & marks[i + 1]
+    assert linked > 1000
+
+
 def test_vector_links(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(60, 16))
