@@ -17,6 +17,7 @@ from storepulse.llm.quality import score_quality
 from storepulse.llm.shards import stored
 from storepulse.llm.token_counts import count_tokens
 from storepulse.llm.vector_links import link_vectors
+from storepulse.llm.word_runs import collapse_runs
 from storepulse.sources.storage import new_folder
 
 #: Byte-level vocabulary with 50,257 ids, in the folder that TOKENIZER_DIR names.
@@ -113,3 +114,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings."""
     return link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Per document: how many passages repeat themselves at once, the longest one, and digests of all and of the rest."""
+    found = collapse_runs(documents)
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length, -r.start AS before, -r.period AS shorter)))")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    period = F.expr("-longest.shorter")
+    return found.withColumn("longest", longest).select(
+        "row.doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.expr("-longest.before").alias("start"),
+        "longest.length",
+        period.alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
