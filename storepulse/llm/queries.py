@@ -12,6 +12,7 @@ from storepulse.llm.collocations import mine_collocations
 from storepulse.llm.decontamination import mark_contamination
 from storepulse.llm.line_dedup import remove_repeated_lines
 from storepulse.llm.main_text import extract_main_text
+from storepulse.llm.neighbours import nearest_neighbours
 from storepulse.llm.ngram_join import Similarity, similar_groups
 from storepulse.llm.pretokens import tokenizer_settings
 from storepulse.llm.quality import score_quality
@@ -138,3 +139,8 @@ def run_report(documents: DataFrame) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings nearest to every hundredth one."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
