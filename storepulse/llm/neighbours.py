@@ -11,6 +11,7 @@ some sampled queries are found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,16 +24,18 @@ from storepulse.llm.shards import stored
 #: Links kept for each vector.
 LINKS = 32
 #: Neighbours in each direction that one round compares with each other.
-COMPARED = 10
-ROUNDS = 3
+COMPARED = 8
+ROUNDS = 2
 #: Vectors nearest to a query that a search keeps and follows at first.
-WIDTH = 256
+WIDTH = 192
 #: The first links come from the leaves of this many random trees.
 TREES = 4
 LEAF = 1024
 #: Vectors that the trees are fitted on, and queries that the recall is measured on.
 SAMPLE = 10_000
 MEASURED = 64
+#: Queries searched together, about; their vectors go to all tasks.
+BLOCK = 1 << 16
 
 LINK_TYPE = pa.struct({"distance": pa.float32(), "node": pa.int64(), "since": pa.int32()})
 LINKS_SQL = "array<struct<distance: float, node: long, since: int>>"
@@ -175,31 +178,57 @@ def neighbour_graph(points: DataFrame, total: int) -> DataFrame:
     return graph
 
 
-def distances(batches: Iterator[pa.RecordBatch], read) -> Iterator[pa.RecordBatch]:
-    """Distance of the vectors in the last two columns; the others stay."""
+def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Exact distance of the vectors in the last two columns; the others stay."""
     for batch in batches:
-        a, b = (read(column).astype(np.float64) for column in batch.columns[-2:])
-        apart = np.sqrt(((a - b) ** 2).sum(axis=1))
-        yield pa.record_batch([*batch.columns[:-2], pa.array(apart)], names=["query", "node", "distance"])
-
-
-DISTANCES = "query long, node long, distance double"
+        apart = np.sqrt(((matrix(batch.column(2)) - matrix(batch.column(3))) ** 2).sum(axis=1))
+        yield pa.record_batch([*batch.columns[:2], pa.array(apart)], names=["query", "node", "distance"])
 
 
 def greedy_search(graph: DataFrame, queries: DataFrame, width: int) -> DataFrame:
-    """``query``, ``node`` and rounded ``distance`` of the up to ``width`` nearest nodes that a search from each ``node`` meets."""
+    """``query``, ``node`` and rounded ``distance`` of the up to ``width`` nearest nodes that a search from each ``node`` meets.
+
+    The queries' own vectors go to all tasks; call it with at most ``BLOCK`` queries.
+    """
     codes = graph.select("node", "code")
-    own = codes.withColumnsRenamed({"node": "query", "code": "own"}).join(queries.select(F.col("node").alias("query")), "query", "left_semi")
-    found = stored(queries.select(F.col("node").alias("query"), "node", F.lit(0.0).alias("distance"), F.lit(True).alias("ahead")), "search")
+    own = codes.join(queries, "node", "left_semi").orderBy("node").toArrow()
+    names, vectors = np.array(own["node"]), half_floats(own["code"].combine_chunks())
+    spark = graph.sparkSession
+    found = stored(queries.selectExpr("node AS query", "node", "CAST(0 AS FLOAT) AS distance", "true AS ahead"), "search")
     nearest = Window.partitionBy("query").orderBy("distance", "node")
-    while not found.where("ahead").isEmpty():
-        steps = found.where("ahead").select("query", "node").join(graph, "node").select("query", F.explode("links.node").alias("node")).distinct()
-        pairs = steps.join(codes, "node").join(own, "query").select("query", "node", "own", "code")
-        met = pairs.mapInArrow(lambda batches: distances(batches, half_floats), DISTANCES).withColumn("ahead", F.lit(True))
+    farthest = F.when(F.count("*") >= width, F.max("distance")).otherwise(float("inf")).alias("farthest")
+    while True:
+        state = found.groupBy("query").agg(F.max("ahead").alias("ahead"), farthest).orderBy("query").toArrow()
+        if not pa.compute.any(state["ahead"]).as_py():
+            return found.drop("ahead")
+        shared = spark.sparkContext.broadcast((names, vectors, np.array(state["farthest"], np.float32)))
+
+        def measure(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            names, vectors, farthest = shared.value
+            for batch in batches:
+                codes, asking = half_floats(batch.column(1)), batch.column(2)
+                row = np.repeat(np.arange(len(asking)), asking.value_lengths().to_numpy(zero_copy_only=False))
+                query = np.searchsorted(names, asking.flatten().to_numpy())
+                for first in range(0, len(row), 1 << 16):
+                    i, j = row[first : first + (1 << 16)], query[first : first + (1 << 16)]
+                    apart = np.sqrt(((codes[i] - vectors[j]) ** 2).sum(axis=1))
+                    near = apart < farthest[j]
+                    columns = [pa.array(names[j[near]]), batch.column(0).take(pa.array(i[near])), pa.array(apart[near])]
+                    yield pa.record_batch(columns, names=["query", "node", "distance"])
+
+        steps = found.where("ahead").select("query", "node").join(graph, "node").select("query", F.explode("links.node").alias("node"))
+        asking = steps.groupBy("node").agg(F.collect_set("query").alias("asking"))
+        met = codes.join(asking, "node").mapInArrow(measure, "query long, node long, distance float").withColumn("ahead", F.lit(True))
         every = found.withColumn("ahead", F.lit(False)).unionByName(met)
         every = every.groupBy("query", "node").agg(F.min("distance").alias("distance"), F.min("ahead").alias("ahead"))
         found = stored(every.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= width).drop("place"), "search")
-    return found.drop("ahead")
+
+
+def search_in_blocks(graph: DataFrame, queries: DataFrame, width: int) -> DataFrame:
+    """``greedy_search`` of any number of queries, one block of them after the other."""
+    blocks = -(-queries.count() // BLOCK) * 2 if queries.count() > BLOCK else 1
+    block = F.pmod(F.xxhash64("node"), F.lit(blocks))
+    return reduce(DataFrame.union, [greedy_search(graph, queries.where(block == i), width) for i in range(blocks)])
 
 
 def true_reach(points: DataFrame, queries: DataFrame, k: int) -> dict[int, float]:
@@ -252,10 +281,10 @@ def nearest_neighbours(
     reach = true_reach(points, starts, k)
     width = max(WIDTH, 2 * k)
     while True:
-        near = greedy_search(graph, starts, width)
+        near = search_in_blocks(graph, starts, width)
         own = points.select(F.col("node").alias("query"), F.col("vector").alias("own"))
         pairs = near.join(points, "node").join(own, "query").select("query", "node", "own", "vector")
-        near = stored(pairs.mapInArrow(lambda batches: distances(batches, matrix), DISTANCES), "neighbours")
+        near = stored(pairs.mapInArrow(distances, "query long, node long, distance double"), "neighbours")
         measured = near.where(F.col("query").isin(list(reach)) & (F.col("query") != F.col("node"))).select("query", "distance")
         hits = sum(row.distance <= reach[row.query] * (1 + 1e-12) for row in measured.toLocalIterator())
         if width >= total or hits >= recall * sum(min(k, total - 1) for _ in reach):
