@@ -55,15 +55,22 @@ def cumulative_poisson(mean: Column) -> Column:
 
 
 def mix_sources(
-    documents: DataFrame, rates: DataFrame, seed: int, *, key: str = "doc_id", source: str = "source", text: str = "text"
+    documents: DataFrame,
+    rates: DataFrame,
+    seed: int,
+    *,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+    number: str = "copy",
 ) -> DataFrame:
-    """Every document as often as its draw says, in random order: its own columns and ``copy`` (from 1).
+    """Every document as often as its draw says, in random order: its own columns and ``number``, which of its copies it is (from 1).
 
     ``rates`` has ``source`` and ``rate``; sources without a rate don't occur.
     A draw depends on seed, key and text, so rows alike in both get equally many
-    copies. A column ``copy`` of the input is replaced.
+    copies. An input column with the name ``number`` is replaced.
     """
-    own = [c for c in documents.columns if c != "copy"]
+    own = [c for c in documents.columns if c != number]
     parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_PART)).cast("int")
     known = rates.where("rate > 0").select(F.col("source").alias("name"), parts.alias("parts"), "rate")
     known = known.select("name", "parts", cumulative_poisson(F.col("rate") / F.col("parts")).alias("below"))
@@ -80,4 +87,4 @@ def mix_sources(
     many = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda n, part: n + copies(part))
     rows = rows.withColumn("many", many).where("many > 0").select("row", "draw", F.explode(F.sequence(F.lit(1), F.col("many"))).alias("copy"))
     rows = rows.withColumn("order", F.xxhash64(F.lit(seed + 1), "draw", "copy"))
-    return rows.repartition("order").sortWithinPartitions("order").select("row.*", "copy")
+    return rows.repartition("order").sortWithinPartitions("order").select("row.*", F.col("copy").alias(number))

@@ -124,7 +124,7 @@ def tokenizer_settings(path: str) -> str:
 
 @cache
 def encoder(settings: str) -> PretokenEncoder:
-    """This worker's encoder for the tokenizer; it and what it remembers serve all tasks of the worker."""
+    """This worker's encoder for the tokenizer, for all of its tasks. What it remembers should go with the task."""
     return PretokenEncoder(settings)
 
 
@@ -197,6 +197,11 @@ class PretokenEncoder:
     def encode_strings(self, strings: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
+    def forget(self) -> None:
+        """Free what was remembered, so that the worker's memory serves other tasks."""
+        self._known = None
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Token ids of slices of the column: all ids in order, and how many each text has."""
         for _, _, found in self.pretokens(texts):

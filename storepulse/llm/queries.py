@@ -73,10 +73,10 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced_mixture(read_table(spark, data_dir, "documents"))
 
 
-def balanced_mixture(documents: DataFrame) -> DataFrame:
+def balanced_mixture(documents: DataFrame, number: str = "copy") -> DataFrame:
     sizes = stored(mixing.source_sizes(documents), "source-sizes")
     rates = mixing.repetition_rates(sizes, mixing.tempered_weights(sizes, MIXTURE_EXPONENT), epochs=1.0)
-    return mixing.mix_sources(documents, rates, MIXTURE_SEED)
+    return mixing.mix_sources(documents, rates, MIXTURE_SEED, number=number)
 
 
 #: A document is contaminated if benchmark windows cover at least a twentieth of its words.

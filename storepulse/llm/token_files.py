@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.pretokens import encoder
@@ -171,12 +171,16 @@ def write_token_files(
     *,
     key: str = "doc_id",
     text: str = "text",
+    order: Column | None = None,
     percentile: float = 0.99,
     ids_per_file: int = 1 << 27,
     rows_per_shard: int = 4000,
 ) -> DataFrame:
     """Encode every whole text, end each with ``end_id``, and write the ids in ascending key order.
 
+    With ``order``, a number for each row, the rows are written in its order
+    instead; rows without one come first.
+
     ``settings`` is the content of a tokenizer file. A null text is an empty
     one (only its end id is written). Rows without a key come first; rows with
     equal keys all stay, ordered by text. An empty table gives no file. Other
@@ -184,7 +188,10 @@ def write_token_files(
     (``entries``) and ids (``amount``).
     """
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    shards = deal_out(rows, "doc_id", shard_bounds(rows, "doc_id", rows_per_shard)).sortWithinPartitions("doc_id", "text")
+    by = "doc_id"
+    if order is not None:
+        by, rows = "place", documents.select(order.alias("place"), F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    shards = deal_out(rows, by, shard_bounds(rows, by, rows_per_shard)).sortWithinPartitions(by, "doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, writer, done = None, None, []
@@ -211,6 +218,7 @@ def write_token_files(
                     writer = None
         if writer is not None:
             done.append(_closed(writer, row))
+        encoder(settings).forget()
         yield manifest_batch(done)
 
     return commit_files(shards, folder, write)
