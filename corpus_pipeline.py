@@ -12,6 +12,7 @@ texts are handled as empty ones, and other columns pass through.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.llm import queries, token_files
 from storepulse.llm.decontamination import mark_contamination
@@ -48,13 +49,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that small sources weigh more than by their size."""
-    return queries.balanced_mixture(docs).select(*docs.columns)
+    unused = max(docs.columns, key=len) + "_"  # longer than the name of any column
+    return queries.balanced_mixture(docs, number=unused).drop(unused)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the documents' token ids to packed files and return what the files hold per document."""
+    """Write the documents' token ids to packed files, in the order of the stored mixture, and return what they hold per document."""
     folder = new_folder(spark, "training-tokens")
-    token_files.write_token_files(docs, folder, queries.default_tokenizer(), queries.END_OF_DOCUMENT)
+    place = F.monotonically_increasing_id()
+    token_files.write_token_files(docs, folder, queries.default_tokenizer(), queries.END_OF_DOCUMENT, order=place)
     return token_files.read_token_files(spark, folder)
 
 
