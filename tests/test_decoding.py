@@ -87,7 +87,7 @@ def test_units_price_and_conversion(spark):
 
 
 def test_numeric_fields_keep_their_json_type(spark):
-    from storepulse.plans.events import _typed_events
+    from storepulse.plans.events import typed_events
 
     # Made-up lines covering each JSON type of quantity and unit_price.
     lines = [
@@ -102,7 +102,7 @@ def test_numeric_fields_keep_their_json_type(spark):
     df = spark.createDataFrame(lines, "line_id long, line string")
     got = {
         r.line_id: (r.quantity_present, r.quantity_integral, r.quantity_value, r.unit_price_present, r.unit_price_numeric, r.unit_price_value)
-        for r in _typed_events(df).collect()
+        for r in typed_events(df).collect()
     }
     assert got == {
         1: (True, True, 2, True, True, 1.5),
