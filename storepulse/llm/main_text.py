@@ -6,12 +6,16 @@ column. What holds it counts as a whole, so that headlines and short sections
 stay: the page's article or main element, or else the nearest element that also
 has the headline, without its lists of links. The lowest density on the way from
 the column to the page's body is the threshold for parts further out.
-Parts with a role of their own (menus, notices, forms, comments) never count.
+Parts with a role of their own (menus, notices, forms, comments) don't count.
+Many pages wrap everything in a form or in a part named after its menu, so a
+part that holds the headline or article and most of the page's text always
+counts, as does a section of the article named after its own heading.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,7 +31,7 @@ BLOCKS = frozenset(
 )
 #: Elements that never hold article text.
 DROPPED = frozenset(
-    "aside audio button canvas datalist dialog embed footer form head iframe input map menu nav noscript object option"
+    "aside audio button canvas datalist dialog embed footer head iframe input map menu nav noscript object option"
     " progress script select style svg template textarea title video".split()
 )
 #: Words in a class or id, or roles, that mark a part of the page around the article.
@@ -49,21 +53,31 @@ def _is_main(tag: str, attrs: dict[str, str | None]) -> bool:
     return tag == "main" or "main" in (attrs.get("role") or "").lower().split()
 
 
+def _words(name: str) -> set[str]:
+    return set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) if name.strip() else set()
+
+
 class _Page(HTMLParser):
     """Elements as parallel lists, parents first, and pieces of text with their element and block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ignored = ["body"], [0], [False]
-        self.in_link, self.is_main = [False], [False]
+        self.in_link, self.is_main, self.in_article = [False], [False], [False]
+        #: Elements that are left out for their name unless they hold the article, with the words of their id.
+        self.named: dict[int, set[str]] = {}
         self.open = [0]
+        self.n_open = Counter({"body": 1})
         self.block = 0
         self.pieces: list[tuple[int, int, str]] = []
 
     def _close(self, names: set[str] | frozenset[str], within: frozenset[str]) -> None:
+        if not any(self.n_open[name] for name in names):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in names:
+                self.n_open.subtract(self.tags[x] for x in self.open[depth:])
                 del self.open[depth:]
                 return
             if tag in within:
@@ -83,25 +97,28 @@ class _Page(HTMLParser):
             return
         above = self.open[-1]
         self.parents.append(above)
-        self.ignored.append(self.ignored[above] or self._ignores(tag, dict(attrs)))
+        self.ignored.append(self.ignored[above] or self._ignores(tag, dict(attrs), self.in_article[above]))
         self.in_link.append(self.in_link[above] or tag == "a")
         self.is_main.append(_is_main(tag, dict(attrs)))
+        self.in_article.append(self.in_article[above] or tag == "article" or self.is_main[-1])
         self.open.append(len(self.tags))
+        self.n_open[tag] += 1
         self.tags.append(tag)
 
-    def _ignores(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def _ignores(self, tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
+        """Whether the new element never has article text. Those that only look so are remembered in ``named``."""
         if tag in DROPPED or "hidden" in attrs:
             return True
-        in_article = any(self.tags[x] == "article" or self.is_main[x] for x in self.open)
         if tag == "header" and not in_article:
             return True
-        names = " ".join(attrs.get(x) or "" for x in ("class", "id", "role"))
-        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())) if names.strip() else set()
+        words = _words(" ".join(attrs.get(x) or "" for x in ("class", "id", "role")))
         if words & COMMENTS:
             return True
         if tag in HEADINGS or tag == "article" or _is_main(tag, attrs):
             return False
-        return bool(words & AROUND) or ("header" in words and not in_article)
+        if tag == "form" or words & AROUND or ("header" in words and not in_article):
+            self.named[len(self.tags)] = _words(attrs.get("id") or "")
+        return False
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -113,6 +130,31 @@ class _Page(HTMLParser):
             self.pieces.append((self.open[-1], self.block, data))
 
 
+def _leave_out_named(page: _Page) -> None:
+    """Ignore the named parts, but for those that hold the article or a section of it."""
+    n = len(page.tags)
+    chars, holds, titles = [0] * n, [page.in_article[i] or page.tags[i] == "h1" for i in range(n)], {}
+    heading = [0] * n
+    for i in range(1, n):
+        heading[i] = i if page.tags[i] in HEADINGS else heading[page.parents[i]]
+    for node, _, text in page.pieces:
+        chars[node] += 0 if page.in_link[node] else len(text) - text.count(" ")
+        if heading[node]:
+            titles[heading[node]] = titles.get(heading[node], "") + text
+    for i in range(n - 1, 0, -1):
+        above = page.parents[i]
+        chars[above] += chars[i]
+        holds[above] |= holds[i]
+        if i in titles:
+            titles[above] = titles[i]  # the first heading within comes last here
+    for i in range(1, n):
+        own = page.named.get(i)
+        around = holds[i] and not page.in_article[i] and 2 * chars[i] > chars[0]
+        section = own and page.in_article[i] and own <= _words(titles.get(i, ""))
+        page.ignored[i] |= page.ignored[page.parents[i]] or (own is not None and not around and not section)
+    page.pieces = [piece for piece in page.pieces if not page.ignored[piece[0]]]
+
+
 def _with_headline(page: _Page) -> list[bool]:
     """For each element, whether it is or holds a heading of the page's highest level that has text."""
     heading = [0] * len(page.tags)
@@ -175,6 +217,7 @@ def extract(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    _leave_out_named(page)
     taken = _chosen(page)
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.pieces:
