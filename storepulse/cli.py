@@ -2,10 +2,12 @@
 
     python -m storepulse.cli ingest --landing-dir DIR --archive-dir DIR --feed-dir DIR --checkpoint-dir DIR
     python -m storepulse.cli alerts --feed-dir DIR --store-dir DIR --checkpoint-dir DIR
+    python -m storepulse.cli merge-alerts --store-dir DIR
     python -m storepulse.cli daily (--data-dir DIR | --archive-dir DIR ...) --table-dir DIR [--date YYYY-MM-DD]
 
 ``ingest`` and ``alerts`` run until they are stopped; with ``--replay`` they
-process what is present and end. ``daily`` reads the recorded tables or the
+process what is present and end. ``merge-alerts`` keeps the alert store small
+while ``alerts`` goes on; run it now and then. ``daily`` reads the recorded tables or the
 text archives that ``ingest`` and history loads wrote; without ``--date`` it
 processes yesterday (UTC). Spark settings (master, ``spark.checkpoint.dir`` and
 so on) come from ``spark-submit`` or the environment as usual.
@@ -20,6 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from storepulse.plans.publish import run_archived_day, run_daily_job
+from storepulse.sources import alert_store
 from storepulse.streaming import feed, ingest, trends
 
 log = logging.getLogger("storepulse")
@@ -33,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     take_in.add_argument("--archive-dir", required=True, help="root of the raw text archive")
     alerts = sub.add_parser("alerts", help="count trends in the live feed and store alerts")
     alerts.add_argument("--store-dir", required=True, help="folder of the alert store")
+    merge = sub.add_parser("merge-alerts", help="merge superseded versions of the alert store away")
+    merge.add_argument("--store-dir", required=True, help="folder of the alert store")
     for live in (take_in, alerts):
         live.add_argument("--feed-dir", required=True, help="folder of the live feed")
         live.add_argument("--checkpoint-dir", required=True, help="where the job keeps its position")
@@ -65,6 +70,9 @@ def main(argv: list[str] | None = None) -> int:
             log.error("run failed: %s", exc)
             return 1
         return 0
+    if args.command == "merge-alerts":
+        alert_store.compact(spark, args.store_dir)
+        return 0
     if args.command == "ingest":
         jobs = ingest.ingest_events(
             spark, args.landing_dir, args.archive_dir, args.feed_dir, args.checkpoint_dir, replay=args.replay

@@ -14,11 +14,19 @@ row. A write under an existing label replaces that partition (dynamic
 partition overwrite), so replaying a streaming batch, which reuses its label,
 leaves the store unchanged. A failing write task is retried by Spark; when
 retries run out the job, and with it the streaming batch, fails.
-:func:`compact` folds the log into a single base partition when it grows.
+:func:`compact` merges the log in place while readers and writers go on.
+
+The order of its steps keeps every row readable. The latest versions of all
+keys are first written as one more partition, which changes no reader's result.
+Then the partitions they came from are noted as merged. Only the next call
+replaces those by empty stubs, so that a query which still reads their files
+can end. A call that stops midway leaves versions that are merged again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +34,11 @@ STORE_COLUMNS = ("row_key", "product_id", "count", "window_start", "window_end")
 QUALIFIERS = ("m:product_id", "m:count", "m:window_start", "m:window_end")
 PARTITION = "batch"
 BASE_LABEL = "base"
+#: Merged partitions sort behind the others: of equally old versions, the one that was merged last wins.
+MERGED_LABEL = "zz-merged-"
+#: Which partitions are merged, and up to which write. Readers of the store skip a folder with such a name.
+MERGED_PARTS = "_merged"
+MERGED_SCHEMA = "batch STRING, until TIMESTAMP"
 VERSION_SCHEMA = (
     "row_key STRING, product_id STRING, count BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, "
     "written_at TIMESTAMP, batch STRING"
@@ -109,7 +122,7 @@ def _write_partition(versions: DataFrame, path: str, label: str) -> None:
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """All versions; a store that has no alert yet gives no row."""
-    return spark.read.schema(VERSION_SCHEMA).parquet(path)
+    return spark.read.schema(VERSION_SCHEMA).parquet(path).where("row_key IS NOT NULL")
 
 
 def latest_rows(versions: DataFrame, keep_stamp: bool = False) -> DataFrame:
@@ -146,8 +159,52 @@ def upsert(
     _write_partition(_versioned(alerts, stamp), path, label)
 
 
-def compact(spark: SparkSession, path: str, new_path: str) -> None:
-    """Write the store's current rows, with their version times, as the base of a
-    new store at ``new_path``."""
-    current = latest_rows(read_versions(spark, path), keep_stamp=True)
-    _write_partition(current, new_path, BASE_LABEL)
+def lookup(spark: SparkSession, path: str, product_id: str, start_ms: int, end_ms: int) -> DataFrame:
+    """A product's alerts with a window end (epoch ms) from ``start_ms`` up to but not including ``end_ms``.
+
+    The row key alone decides. Its range is compared first, so that files of
+    other keys are skipped; merged partitions are sorted by key.
+    """
+    prefix = F.lit(f"{product_id}-")
+    key, ends = F.col("row_key"), key_window_end_ms(F.col("row_key"))
+    near = (key >= prefix) & (key < F.lit(f"{product_id}."))  # "." is the next character after "-"
+    same = F.regexp_replace(key, r"-[0-9]+$", "") == F.lit(product_id)
+    return latest_rows(read_versions(spark, path).where(near & same & (ends >= start_ms) & (ends < end_ms)))
+
+
+def _parts(spark: SparkSession, path: str) -> dict:
+    """Partitions that hold versions, each with its latest write."""
+    parts = read_versions(spark, path).groupBy(PARTITION).agg(F.max("written_at").alias("until"))
+    return {row[PARTITION]: row.until for row in parts.collect()}
+
+
+def _free_merged(spark: SparkSession, path: str) -> None:
+    """Replace the partitions that an earlier call merged by a stub each, unless they were written again since."""
+    noted = spark.read.schema(MERGED_SCHEMA).parquet(f"{path}/{MERGED_PARTS}").groupBy("batch").agg(F.max("until").alias("until"))
+    merged = {row.batch: row.until for row in noted.collect()}
+    done = [part for part, until in _parts(spark, path).items() if part in merged and until <= merged[part]]
+    if done:
+        stubs = spark.createDataFrame([(part,) for part in done], "batch STRING").select(
+            *[F.lit(None).cast(kind).alias(name) for name, kind in (x.split() for x in VERSION_SCHEMA.split(", ")[:-1])], PARTITION
+        )
+        writer = stubs.repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PARTITION).parquet(path)
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Merge superseded versions away in place; see the module's text. One call at a time.
+
+    Right after a call the store holds the merged rows and what they were merged
+    from; the next call frees the latter. With nothing new written, further
+    calls change nothing.
+    """
+    spark.createDataFrame([], MERGED_SCHEMA).write.mode("append").parquet(f"{path}/{MERGED_PARTS}")
+    _free_merged(spark, path)
+    parts = _parts(spark, path)
+    if not parts or (len(parts) == 1 and next(iter(parts)).startswith(MERGED_LABEL)):
+        return
+    versions = read_versions(spark, path).where(F.col(PARTITION).isin(list(parts)))
+    current = latest_rows(versions, keep_stamp=True).repartitionByRange("row_key").sortWithinPartitions("row_key")
+    _write_partition(current, path, f"{MERGED_LABEL}{uuid.uuid4().hex[:12]}")
+    noted = spark.createDataFrame(list(parts.items()), MERGED_SCHEMA)
+    noted.coalesce(1).write.mode("append").parquet(f"{path}/{MERGED_PARTS}")

@@ -44,9 +44,44 @@ def test_upsert_replaces_whole_rows_and_replays_change_nothing(spark, scratch):
     assert by_key["q-2000"].product_id == "q" and by_key["q-2000"]["count"] == 4
     assert by_key["r-3000"]["count"] == 9 and by_key["r-3000"].window_end is None
     assert alert_store.read_versions(spark, path).where("batch = 'b1'").count() == 1
-    compacted = f"{scratch}/store2"
-    alert_store.compact(spark, path, compacted)
-    assert sorted(alert_store.read_store(spark, compacted).collect()) == again
+
+
+def test_store_is_merged_in_place(spark, scratch):
+    path = f"{scratch}/store"
+    start, end = _ts("1970-01-01T00:00:00"), _ts("1970-01-01T00:00:02")
+
+    def write(label, count, keys):
+        rows = [(f"{p}-{ms}", p, count, start, end) for p, ms in keys]
+        alert_store.upsert(spark, path, _store_rows(spark, rows), label=label)
+
+    keys = [("p", 2000), ("p-x", 2000), ("p", 9000)]
+    alert_store.create_store(spark, path)
+    alert_store.compact(spark, path)
+    for batch in range(3):
+        write(f"b{batch}", batch, keys[: 3 - batch])
+    expected = [("p-2000", 2), ("p-9000", 0), ("p-x-2000", 1)]
+
+    def content():
+        return sorted((r.row_key, r["count"]) for r in alert_store.read_store(spark, path).collect())
+
+    before = alert_store.read_store(spark, path)  # lists the files that it will read
+    alert_store.compact(spark, path)
+    assert sorted((r.row_key, r["count"]) for r in before.collect()) == content() == expected
+    write("b2", 7, keys[:1])  # a batch that is replayed after it was merged, with another result
+    write("b3", 8, keys[2:])
+    expected[:2] = [("p-2000", 7), ("p-9000", 8)]
+    assert content() == expected
+    for _ in range(3):
+        alert_store.compact(spark, path)
+        assert content() == expected
+    versions = alert_store.read_versions(spark, path)
+    assert versions.count() == 3 and versions.select("batch").distinct().count() == 1
+
+    def found(product, first, last):
+        return [r.row_key for r in alert_store.lookup(spark, path, product, first, last).orderBy("row_key").collect()]
+
+    assert found("p", 0, 9001) == ["p-2000", "p-9000"] and found("p", 2000, 9000) == ["p-2000"]
+    assert found("p-x", 0, 9000) == ["p-x-2000"] and found("none", 0, 9000) == []
 
 
 def test_cells_to_rows_and_missing(spark):

@@ -120,6 +120,7 @@ def test_alert_stream_replay_changes_nothing(spark, scratch):
     alert_store.write_store(empty, store)
     trends.stream_trend_alerts(feed.read_feed(spark, f"{scratch}/feed"), store, f"{scratch}/cp3", replay=True).awaitTermination()
     first = sorted(alert_store.read_store(spark, store).collect())
+    alert_store.compact(spark, store)
     trends.stream_trend_alerts(feed.read_feed(spark, f"{scratch}/feed"), store, f"{scratch}/cp3", replay=True).awaitTermination()
     assert sorted(alert_store.read_store(spark, store).collect()) == first
     assert {r.product_id for r in first} == {"A"}
@@ -133,6 +134,7 @@ def test_live_jobs_with_own_checkpoints_share_a_store(spark, scratch):
         _stage(spark, f"{scratch}/{product}", _records([events, [("later", 300)], [("later", 301)]]))
         lines = ingest.read_landing(spark, f"{scratch}/{product}/landing/f=*")
         trends.stream_trend_alerts(lines, store, f"{scratch}/cp-{product}", replay=True).awaitTermination()
+        alert_store.compact(spark, store)
     assert {r.product_id for r in alert_store.read_store(spark, store).collect()} == {"left", "right"}
 
 
