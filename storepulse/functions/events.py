@@ -20,7 +20,7 @@ validates the line and extracts the fields on the JVM side.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +49,8 @@ EVENT_TYPES: tuple[str, ...] = ENGAGEMENT_TYPES + ("shipment_update",)
 # Shipping statuses the contract suggests.
 SHIPPING_STATUSES: tuple[str, ...] = ("processing", "shipped", "in_transit", "delivered", "delayed")
 
-# JSON types of the two numeric contract fields.
-NUMERIC_FIELD_TYPES: dict[str, T.DataType] = {"quantity": T.LongType(), "unit_price": T.DoubleType()}
+# The contract fields that are numbers.
+NUMERIC_FIELDS: tuple[str, ...] = ("quantity", "unit_price")
 
 # ISO-8601 instant accepted for event_time: date, 'T', time, optional
 # fraction, and 'Z' or a +HH:MM / -HH:MM offset. '\z' anchors at the very end
@@ -70,20 +70,15 @@ _JSON_OPTIONS = {
 }
 
 
-def _wrapped_schema(fields: Sequence[str], types: Mapping[str, T.DataType]) -> T.ArrayType:
-    struct = T.StructType(
-        [T.StructField(f, types.get(f, T.StringType())) for f in fields]
-        + [T.StructField(_END_KEY, T.BooleanType())]
-    )
-    return T.ArrayType(struct)
+def _wrapped_schema(fields: Sequence[str]) -> T.ArrayType:
+    texts = [T.StructField(f, T.StringType()) for f in fields]
+    return T.ArrayType(T.StructType([*texts, T.StructField(_END_KEY, T.BooleanType())]))
 
 
-def parse_wrapped(
-    line: Column, fields: Sequence[str], types: Mapping[str, T.DataType] | None = None
-) -> Column:
+def parse_wrapped(line: Column, fields: Sequence[str]) -> Column:
     """The raw parse: an array whose first element holds ``fields`` and whose
     second is the end marker when ``line`` is exactly one JSON value."""
-    schema = _wrapped_schema(fields, types or {})
+    schema = _wrapped_schema(fields)
     return F.from_json(F.concat(F.lit("["), line, F.lit(_END_ELEMENT)), schema, _JSON_OPTIONS)
 
 
@@ -94,44 +89,34 @@ def wrapped_is_object(parsed: Column) -> Column:
     )
 
 
-def decode_event(
-    line: Column,
-    fields: Sequence[str] = EVENT_FIELDS,
-    types: Mapping[str, T.DataType] | None = None,
-) -> Column:
-    """Struct of ``fields``, or null when ``line`` is not one JSON object.
-
-    Fields are text unless ``types`` names a type for them; a typed field is
-    null when the JSON value does not have that type (for example BIGINT is
-    set only for JSON integers). Meant for single use in an expression; to
-    decode a table use :func:`decode_lines`, which parses each line once.
-    """
-    parsed = parse_wrapped(line, fields, types)
-    return F.when(wrapped_is_object(parsed), F.struct(*[parsed[0][f].alias(f) for f in fields]))
+# A string, or else a number where a value ends, as the grammar writes them.
+_STRING_OR_NUMBER = (
+    r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
+    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+)
+#: Begins the text of a number; no character of any script.
+NUMBER_MARK = "\ufdd0"
 
 
-# A JSON number token, as the grammar writes it.
-_NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-# Text of a fractional or exponent number after Spark re-printed it.
-_REPRINTED_NUMBER = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
+def quote_numbers(line: Column, fields: Sequence[str]) -> Column:
+    """The line with its numbers as strings that begin with ``NUMBER_MARK``, if one of ``fields`` may be a number.
 
+    Spark re-prints numbers (``1e3`` becomes ``1000.0``) but keeps strings. A
+    replacement can't tell what it replaces, so both kinds of token get two
+    control characters behind or around them, which no JSON line may hold; the
+    pairs behind strings then go.
+    """
+    begin, end = "\u0001", "\u0002"
+    marked = F.regexp_replace(line, _STRING_OR_NUMBER, f"$1{begin}$2{end}")
+    quoted = F.replace(F.replace(F.replace(marked, F.lit(begin + end), F.lit("")), F.lit(begin), F.lit(f'"{NUMBER_MARK}')), F.lit(end), F.lit('"'))
+    has_number = line.rlike('"(?:' + "|".join(fields) + r')"\s*:\s*[-0-9\[{]') & ~line.rlike(f"[{begin}{end}{NUMBER_MARK}]")
+    return F.when(has_number, quoted).otherwise(line)
 
-def number_as_written(line: Column, key: str, text: Column) -> Column:
-    """The decoded text of a field, with a non-integer number restored to its
-    token as written in the line (``1e3`` rather than ``1000.0``).
 
-    Spark re-prints fractional numbers through a double. The token is taken
-    from the last unquoted occurrence of the key in the line whose value
-    equals the decoded one, so a nested field of the same name with another
-    value is never chosen; when no token qualifies the decoded text is kept.
-    String values are quoted in the line and therefore never replaced.
-    """
-    pattern = '"' + key + r'"\s*:\s*(' + _NUMBER_TOKEN + r")(?=\s*[,}\]])"
-    value = text.try_cast("double")
-    tokens = F.filter(F.regexp_extract_all(line, F.lit(pattern), 1), lambda t: t.try_cast("double") == value)
-    written = F.try_element_at(tokens, F.lit(-1))
-    looks_reprinted = text.rlike(_REPRINTED_NUMBER) & (text.contains(".") | text.contains("E"))
-    return F.when(looks_reprinted, F.coalesce(written, text)).otherwise(text)
+def as_written(text: Column) -> Column:
+    """A field's text without the marks of :func:`quote_numbers`: numbers, also nested ones, as the line has them."""
+    nested = F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(text.contains(NUMBER_MARK), F.replace(nested, F.lit(NUMBER_MARK), F.lit(""))).otherwise(text)
 
 
 def decode_lines(
@@ -139,45 +124,30 @@ def decode_lines(
     line_col: str = "line",
     fields: Sequence[str] = EVENT_FIELDS,
     keep: Sequence[str] = (),
-    types: Mapping[str, T.DataType] | None = None,
-    typed_copies: Mapping[str, T.DataType] | None = None,
     only_events: bool = True,
-    numbers_as_written: bool = False,
+    numbers_as_written: bool | Sequence[str] = False,
+    marked: Sequence[str] = (),
 ) -> DataFrame:
-    """Decode the lines of ``df``: ``keep`` columns plus one column per field.
+    """Decode the lines of ``df``: ``keep`` columns plus one text column per field.
 
-    ``typed_copies`` adds ``<field>_value`` columns read with the given JSON
-    type from a second parse (null when the value has another type). With
-    ``only_events=False`` every line is kept and ``is_event`` tells which
-    lines are one JSON object. ``numbers_as_written`` restores fractional
-    and exponent numbers in text fields to their token in the line (see
-    :func:`number_as_written`).
+    With ``only_events=False`` every line is kept and ``is_event`` tells which
+    lines are one JSON object. ``numbers_as_written`` (all fields or the named
+    ones) keeps numbers as the line has them; those in ``marked`` fields then
+    begin with ``NUMBER_MARK``, which tells them from strings.
 
     The parse is computed once in a projection and its fields are unpacked
     by a generator (``inline`` of a one-element array). Filters and
     projections are not pushed through a generator, so the optimizer cannot
     copy the parse into every later reference of a field.
     """
-    cols = [F.col(k) for k in keep]
-    if numbers_as_written:
-        cols.append(F.col(line_col).alias("_line"))
-    cols.append(parse_wrapped(F.col(line_col), fields, types).alias("_parsed"))
-    if typed_copies:
-        cols.append(parse_wrapped(F.col(line_col), tuple(typed_copies), typed_copies).alias("_typed"))
-    parsed = df.select(*cols)
-    body = F.col("_parsed")[0]
-    members = [wrapped_is_object(F.col("_parsed")).alias("is_event")]
-    members += [body[f].alias(f) for f in fields]
-    if typed_copies:
-        members += [F.col("_typed")[0][f].alias(f"{f}_value") for f in typed_copies]
-    carried = [*keep, "_line"] if numbers_as_written else list(keep)
-    unpacked = parsed.select(*carried, F.inline(F.array(F.struct(*members))))
-    if numbers_as_written:
-        text_fields = [f for f in fields if f not in (types or {})]
-        restored = {f: number_as_written(F.col("_line"), f, F.col(f)) for f in text_fields}
-        unpacked = unpacked.select(
-            *[restored[c].alias(c) if c in restored else F.col(c) for c in unpacked.columns if c != "_line"]
-        )
+    exact = fields if numbers_as_written is True else numbers_as_written
+    line = quote_numbers(F.col(line_col), exact) if exact else F.col(line_col)
+    parsed = df.select(*keep, parse_wrapped(line, fields).alias("_parsed"))
+    members = [wrapped_is_object(F.col("_parsed")).alias("is_event"), *(F.col("_parsed")[0][f].alias(f) for f in fields)]
+    unpacked = parsed.select(*keep, F.inline(F.array(F.struct(*members))))
+    if exact:
+        plain = [f for f in fields if f not in marked]
+        unpacked = unpacked.select(*[as_written(F.col(c)).alias(c) if c in plain else F.col(c) for c in unpacked.columns])
     if only_events:
         return unpacked.where(F.col("is_event")).drop("is_event")
     return unpacked
@@ -188,7 +158,7 @@ def with_events(
     line_col: str = "line",
     fields: Sequence[str] = EVENT_FIELDS,
     keep: Sequence[str] = (),
-    numbers_as_written: bool = False,
+    numbers_as_written: bool | Sequence[str] = False,
 ) -> DataFrame:
     """Keep the lines of ``df`` that are events, with one text column per field."""
     return decode_lines(df, line_col, fields, keep, numbers_as_written=numbers_as_written)

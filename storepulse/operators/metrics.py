@@ -20,7 +20,7 @@ from storepulse.functions.measures import (
     conversion_rate_pct,
     line_revenue,
     round_money,
-    unit_price,
+    sum_money,
     whole_units,
 )
 
@@ -41,7 +41,7 @@ _MEASURE_FIELDS = ("event_type", "product_id", "category", "quantity", "unit_pri
 
 def product_events(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Events that name a product; an empty id passes, and any event type does."""
-    events = with_events(lines, fields=_MEASURE_FIELDS, keep=keep)
+    events = with_events(lines, fields=_MEASURE_FIELDS, keep=keep, numbers_as_written=("product_id", "category"))
     return events.where(F.col("product_id").isNotNull())
 
 
@@ -51,12 +51,9 @@ def _flag(event_type: str) -> Column:
 
 
 def event_measures(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Flags, whole units and exact revenue (``revenue_exact``, a decimal) per event."""
+    """Flags, whole units and exact revenue (``revenue_exact``, in two parts) per event."""
     is_purchase = F.col("event_type") == F.lit("purchase")
     units = F.when(is_purchase, whole_units(F.col("quantity"))).otherwise(F.lit(0).cast("bigint"))
-    price = F.when(is_purchase, unit_price(F.col("unit_price"))).otherwise(
-        unit_price(F.lit(None).cast("string"))
-    )
     return events.select(
         *keep,
         "product_id",
@@ -65,18 +62,18 @@ def event_measures(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         _flag("add_to_cart").alias("add_to_cart"),
         _flag("purchase").alias("purchase"),
         units.alias("units"),
-        line_revenue(units, price).alias("revenue_exact"),
+        line_revenue(units, F.col("unit_price")).alias("revenue_exact"),
     )
 
 
 def funnel_totals(measures: DataFrame, keys: Sequence[str] = ("product_id", "category")) -> DataFrame:
-    """Sum the measures per key; revenue stays an exact decimal (``revenue_exact``)."""
+    """Sum the measures per key; revenue stays exact (``revenue_exact``, in two parts)."""
     return measures.groupBy(*keys).agg(
         F.sum("click").cast("bigint").alias("clicks"),
         F.sum("add_to_cart").cast("bigint").alias("add_to_cart"),
         F.sum("purchase").cast("bigint").alias("purchases"),
         F.sum("units").cast("bigint").alias("units_sold"),
-        F.sum("revenue_exact").alias("revenue_exact"),
+        sum_money("revenue_exact").alias("revenue_exact"),
     )
 
 
@@ -95,7 +92,9 @@ def daily_metrics(
     (``valid_events_<day>``) and those that name a product
     (``product_events_<day>``); the counts are ready once the result is used.
     """
-    decoded = decode_lines(lines, fields=_MEASURE_FIELDS, keep=[day_col], only_events=False)
+    decoded = decode_lines(
+        lines, fields=_MEASURE_FIELDS, keep=[day_col], only_events=False, numbers_as_written=("product_id", "category")
+    )
     if observation is not None and observed_days:
         on_day = {d: F.date_format(F.col(day_col), "yyyy-MM-dd") == F.lit(d) for d in observed_days}
         counts = []

@@ -32,7 +32,7 @@ STREAM_FIELDS: tuple[str, ...] = ("event_id", "event_type", "event_time", "produ
 
 def stream_events(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Events with event id, type and a valid event time (a millisecond timestamp)."""
-    events = with_events(lines, fields=STREAM_FIELDS, keep=keep)
+    events = with_events(lines, fields=STREAM_FIELDS, keep=keep, numbers_as_written=True)
     return (
         events.where(F.col("event_id").isNotNull() & F.col("event_type").isNotNull())
         .withColumn("event_time", parse_event_time(F.col("event_time")))

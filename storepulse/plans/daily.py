@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.functions.measures import money_value
 from storepulse.operators import metrics
 from storepulse.sources.tables import archive_lines, event_lines
 
@@ -54,7 +55,7 @@ def stage_metrics_view(spark: SparkSession, data_dir: str, day: str) -> DataFram
         "add_to_cart",
         "purchases",
         "units_sold",
-        F.col("revenue_exact").cast("double").alias("revenue"),
+        money_value(F.col("revenue_exact")).alias("revenue"),
     )
     staged.createOrReplaceTempView(STAGE_VIEW)
     return spark.table(STAGE_VIEW)
@@ -72,5 +73,5 @@ def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "add_to_cart",
         "purchases",
         "units_sold",
-        F.col("revenue_exact").cast("double").alias("revenue"),
+        money_value(F.col("revenue_exact")).alias("revenue"),
     )

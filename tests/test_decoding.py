@@ -1,7 +1,9 @@
 from pyspark.sql import functions as F
 
 from storepulse.functions.events import EVENT_FIELDS, decode_lines, is_event, parse_event_time
-from storepulse.functions.measures import conversion_rate_pct, unit_price, whole_units
+from storepulse.functions.measures import conversion_rate_pct, line_revenue, money_value, round_money, sum_money, unit_price, whole_units
+from storepulse.operators.windows import stream_events
+from storepulse.plans.events import typed_events
 
 from plain_python import decode, event_ms
 
@@ -87,8 +89,6 @@ def test_units_price_and_conversion(spark):
 
 
 def test_numeric_fields_keep_their_json_type(spark):
-    from storepulse.plans.events import typed_events
-
     # Made-up lines covering each JSON type of quantity and unit_price.
     lines = [
         (1, '{"quantity":2,"unit_price":1.5}'),
@@ -112,3 +112,37 @@ def test_numeric_fields_keep_their_json_type(spark):
         5: (False, False, None, True, False, None),
         6: (False, False, None, False, False, None),
     }
+
+
+def test_values_read_as_written(spark):
+    # Made-up lines whose numbers could be taken for those of another field of the same name.
+    lines = [
+        '{"category":"1000.0","x":{"category":1e3}}',
+        '{"unit_price":1e3,"x":{"unit_price":1000.0}}',
+        '{"product_id":1e3,"event_id":1.50,"event_type":"click","event_time":"2025-06-01T00:00:00Z"}',
+        '{"category":{"a":[1.50,"2.0 , 3.0]"],"b\\"":-0.0},"product_id":"say \\"1.0\\", 2.0}"}',
+        '{"product_id":01.5}',
+        '{"product_id":"' + "x" * 30_000 + '\\\\","category":[' + "1.0," * 5000 + "2.0]}",
+    ]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = {r.line_id: r for r in decode_lines(table, keep=["line_id"], numbers_as_written=True).collect()}
+    assert (got[0].category, got[1].unit_price, got[2].product_id, got[2].event_id) == ("1000.0", "1e3", "1e3", "1.50")
+    assert (got[3].category, got[3].product_id) == ('{"a":[1.50,"2.0 , 3.0]"],"b\\"":-0.0}', 'say "1.0", 2.0}')
+    assert 4 not in got and got[5].product_id == "x" * 30_000 + "\\" and got[5].category == "[" + "1.0," * 5000 + "2.0]"
+    assert [(r.product_id, r.event_id) for r in stream_events(table).collect()] == [("1e3", "1.50")]
+
+
+def test_wide_integers_are_integers(spark):
+    lines = [(1, '{"quantity":' + "9" * 45 + "}"), (2, '{"quantity":20000000000000000000.0}')]
+    typed = typed_events(spark.createDataFrame(lines, "line_id long, line string")).collect()
+    assert {r.line_id: (r.quantity_integral, r.quantity_value) for r in typed} == {1: (True, None), 2: (False, None)}
+
+
+def test_money_is_summed_exactly(spark):
+    rows = [("a", 1, "1.0049999"), ("b", 3, "0.001666666666666666"), ("c", -2, "0.0025"), ("d", 9, "9999999999999.995"), ("e", 2, "1e24")]
+    rows += [("f", 1, "0.004"), ("f", 1, "0.0009999999"), ("g", 1, "bad"), ("g", 1, None)]
+    table = spark.createDataFrame(rows, "k string, q long, p string").select("k", line_revenue(F.col("q"), F.col("p")).alias("r"))
+    totals = table.groupBy("k").agg(sum_money("r").alias("total")).orderBy("k")
+    got = [tuple(r) for r in totals.select(round_money(F.col("total")), money_value(F.col("total"))).collect()]
+    assert got[:3] == [(1.0, 1.0049999), (0.0, 0.004999999999999998), (-0.01, -0.005)]
+    assert got[3:] == [(89999999999999.96, 89999999999999.955), (2e24, 2e24), (0.0, 0.0049999999), (0.0, 0.0)]
