@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import windows
 from storepulse.sources import alert_store
-from storepulse.sources.storage import new_folder
+from storepulse.sources.storage import new_folder, stored
 from storepulse.sources.tables import event_lines, read_table, utc_date
 
 
@@ -89,13 +89,14 @@ def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     lies between the earliest engagement event time and the final watermark;
     each gets a status: match, count_differs, missing_in_store, only_in_store.
     """
-    events = windows.engagement_events(event_lines(spark, data_dir))
+    decoded = windows.engagement_events(event_lines(spark, data_dir)).select("product_id", "event_time")
+    events = stored(decoded, "engagement-events")
     batch = windows.as_alerts(windows.closed_windows(events))
     earliest_ms = F.unix_millis(events.select(F.min("event_time")).scalar())
     closing_ms = F.unix_millis(windows.final_watermark(events))
-    stored = scan_alerts(spark, data_dir)
+    recorded = scan_alerts(spark, data_dir)
     end_ms = alert_store.key_window_end_ms(F.col("row_key"))
-    in_range = stored.where((end_ms >= earliest_ms) & (end_ms <= closing_ms)).select(
+    in_range = recorded.where((end_ms >= earliest_ms) & (end_ms <= closing_ms)).select(
         "row_key", F.col("count").alias("store_count"), F.lit(True).alias("_in_store")
     )
     both = batch.select("row_key", F.col("count").alias("batch_count"), F.lit(True).alias("_in_batch")).join(

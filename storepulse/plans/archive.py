@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.sources import archive
 from storepulse.sources.storage import new_folder
 from storepulse.sources.tables import backfill_lines, day_bounds, effective_backfill, event_lines, read_table
+from storepulse.streaming.ingest import archived_lines_with_ids
 
 ARCHIVE_COLUMNS = ("line_id", "year", "month", "day", "hour", "line")
 BACKFILL_COLUMNS = ("file_name", "year", "month", "day", "hour", "line_no", "line")
 
 
 def archive_raw(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
-    """Write every received line verbatim under its arrival hour and return the archived rows with their line ids."""
+    """Write every received line verbatim under its arrival hour and return the archived rows with their line ids.
+
+    The written hours are read back: a line that they lack, or hold too often, is an error.
+    """
     root = archive_root or new_folder(spark, "raw-archive")
-    rows = archive.archive_rows(event_lines(spark, data_dir))
+    lines = event_lines(spark, data_dir)
+    rows = archive.archive_rows(lines)
     archive.write_archive(rows, root)
-    return rows.select(*ARCHIVE_COLUMNS)
+    hours = rows.select(*[F.col(c).alias(f"own_{c}") for c in archive.HOUR_PARTS]).distinct()
+    same_hour = [F.col(c).eqNullSafe(F.col(f"own_{c}")) for c in archive.HOUR_PARTS]
+    written = archive.read_text_archive(spark, root).join(hours, same_hour, "left_semi")
+    return archived_lines_with_ids(written, lines).select(*ARCHIVE_COLUMNS)
 
 
 def backfill_history(spark: SparkSession, data_dir: str, backfill_root: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 Layout under the archive root (Hive-style folder names so Spark discovers the
 partitions)::
 
-    year=YYYY/month=MM/day=DD/hour=HH/roll=<epoch ms>/part-*.txt
+    year=YYYY/month=MM/day=DD/hour=HH/part-*.txt
 
 A roll is a 10 s slot of arrival time: each file holds the lines received in
 one slot, in arrival order, and rolling depends only on time, never on size or
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from storepulse.sources.tables import utc_folder_parts
 
 ROLL_MS = 10_000
+ROLLS_PER_HOUR = 3_600_000 // ROLL_MS
 HOUR_PARTS = ("year", "month", "day", "hour")
 
 
@@ -47,15 +48,20 @@ def archive_rows(lines: DataFrame) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, root: str) -> None:
-    """Write archive rows as text under their year, month, day and hour of arrival.
+    """Write archive rows as text under their year, month, day and hour of arrival, one file per ten-second roll.
 
-    Rows are dealt out by ten-second roll, so an hour's lines spread over many
-    tasks, and lie in order of arrival within a file. An hour is written as a
+    A task takes the rolls at one place within the hour, so it has at most one
+    roll for each folder that it writes to. With more shuffle partitions than an
+    hour has rolls, the hours are dealt out as well. An hour is written as a
     whole: writing it again replaces it, so pass all of its lines.
     """
+    sets = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // ROLLS_PER_HOUR)
+    number = F.floor(F.col("roll") / ROLL_MS)
+    hour_set = F.pmod(F.floor(number / ROLLS_PER_HOUR), F.lit(sets))
+    task = hour_set * ROLLS_PER_HOUR + F.pmod(number, F.lit(ROLLS_PER_HOUR))
     (
-        rows.repartition(*HOUR_PARTS, "roll")
-        .sortWithinPartitions(*HOUR_PARTS, "roll", "line_id")
+        rows.repartitionById(sets * ROLLS_PER_HOUR, F.coalesce(task, F.lit(0)).cast("int"))
+        .sortWithinPartitions(*HOUR_PARTS, "line_id")
         .select(*HOUR_PARTS, "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

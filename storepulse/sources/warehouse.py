@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,16 @@ def _same_folder(a: str | None, b: str) -> bool:
     return a is not None and norm(a) == norm(b)
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    try:
+        spark.read.schema(TABLE_DDL_COLUMNS).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def register_table(
     spark: SparkSession,
     table_dir: str,
@@ -63,20 +74,24 @@ def register_table(
 ) -> str:
     """Create the database and the external partitioned table if absent.
 
-    Idempotent: a second call changes nothing. A table of that name over
-    another folder is never touched: that is an error. Returns the qualified name.
+    Idempotent: a second call changes nothing. A new table shows the dates that
+    its folder already holds. A table of that name over another folder is never
+    touched: that is an error. Returns the qualified name.
     """
     location = f" LOCATION '{database_dir}'" if database_dir else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
     name = qualified_name(database, table)
-    if spark.catalog.tableExists(f"{database}.{table}") and not _same_folder(
-        table_location(spark, name), table_dir
-    ):
-        raise ValueError(f"{name} already lies over {table_location(spark, name)}, not {table_dir}")
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        location = table_location(spark, name)
+        if not _same_folder(location, table_dir):
+            raise ValueError(f"{name} already lies over {location}, not {table_dir}")
+        return name
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({TABLE_DDL_COLUMNS}) "
         f"USING PARQUET PARTITIONED BY (reference_date) LOCATION '{table_dir}'"
     )
+    if _exists(spark, table_dir):
+        recover_partitions(spark, name)
     return name
 
 
@@ -85,6 +100,13 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+def add_dates(spark: SparkSession, name: str, dates: Iterable[str]) -> None:
+    """Make these dates' folders visible to queries by name; no other folder is listed."""
+    partitions = " ".join(f"PARTITION (reference_date = '{day}')" for day in dates)
+    if partitions:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+
+
 def described_columns(spark: SparkSession, name: str) -> DataFrame:
     """The table's columns in order with their types and partition flag."""
     cols = spark.catalog.listColumns(name.replace("`", ""))
@@ -121,8 +143,9 @@ def write_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: Itera
     rows = metrics.select(*METRIC_COLUMNS).where(F.col("reference_date").isin(*wanted))
     rows = rows.observe(seen, *[F.count(F.when(F.col("reference_date") == d, 1)).alias(d) for d in wanted])
     write_partitions(rows, table_location(spark, name))
-    recover_partitions(spark, name)
-    return [d for d in wanted if not seen.get.get(d)]
+    counts = seen.get
+    add_dates(spark, name, [d for d in wanted if counts.get(d)])
+    return [d for d in wanted if not counts.get(d)]
 
 
 def overwrite_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: Iterable[str]) -> None:
@@ -135,4 +158,3 @@ def overwrite_dates(spark: SparkSession, name: str, metrics: DataFrame, dates: I
     empty = write_dates(spark, name, metrics, dates)
     if empty:
         clear_dates(spark, name, empty)
-        recover_partitions(spark, name)

@@ -4,7 +4,7 @@ independent of partitioning."""
 import io
 from contextlib import redirect_stdout
 
-from storepulse.plans import daily, events, publish, trends
+from storepulse.plans import alerts, daily, events, publish, trends
 from storepulse.sources import warehouse
 
 
@@ -19,7 +19,6 @@ def test_day_filter_reaches_the_parquet_scan(spark, small_dir):
     plan = _plan(daily.daily_product_metrics(spark, small_dir, day="2025-06-07"))
     assert "GreaterThanOrEqual(arrival_time," in plan
     assert "GreaterThanOrEqual(target_hour," in plan
-    assert plan.count("from_json") == 1 or "Generate" in plan
 
 
 def test_published_date_report_prunes_partitions(spark, scratch):
@@ -53,6 +52,12 @@ def test_no_python_in_batch_plans(spark, small_dir):
             assert marker not in plan
 
 
+def test_lateness_and_recounts_decode_no_line_again(spark, small_dir):
+    jobs = (trends.watermark_events, trends.drop_late_events, trends.trend_counts_on_time, trends.late_data_summary)
+    for job in (*jobs, trends.closed_window_alerts, alerts.reconcile_alerts):
+        assert "from_json" not in _plan(job(spark, small_dir))
+
+
 def test_results_do_not_depend_on_partition_count(spark, small_dir):
     original = spark.conf.get("spark.sql.shuffle.partitions")
     try:

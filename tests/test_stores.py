@@ -3,9 +3,8 @@ table and the backfill archive."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 import pytest
+from pyspark.sql import functions as F
 
 from storepulse.sources import alert_store, archive, warehouse
 from storepulse.sources.tables import effective_backfill
@@ -133,6 +132,22 @@ def test_overwrite_dates_keeps_others_and_clears_empty(spark, scratch):
     assert spark.read.parquet(folder).count() == 2
 
 
+def test_publishing_a_date_lists_no_other(spark, scratch):
+    folder = f"{scratch}/metrics"
+    warehouse.write_partitions(_metrics(spark, [("a", "2025-01-01")]), folder)
+    name = warehouse.register_table(spark, folder, database="dates_test", database_dir=f"{scratch}/db")
+
+    def dates():
+        return sorted(r.reference_date for r in spark.table(name).collect())
+
+    assert dates() == ["2025-01-01"]  # a new table shows what its folder holds
+    warehouse.write_partitions(_metrics(spark, [("b", "2025-01-02")]), folder)  # by another writer, not announced
+    warehouse.overwrite_dates(spark, name, _metrics(spark, [("c", "2025-01-03")]), ["2025-01-03", "2025-01-04"])
+    assert dates() == ["2025-01-01", "2025-01-03"]
+    warehouse.recover_partitions(spark, name)
+    assert dates() == ["2025-01-01", "2025-01-02", "2025-01-03"]
+
+
 def test_backfill_reload_replaces_only_its_hour(spark, scratch):
     h1, h2 = _ts("2025-05-27T05:00:00"), _ts("2025-05-27T06:00:00")
     loaded = _ts("2025-06-01T00:00:00")
@@ -156,6 +171,21 @@ def test_backfill_reload_replaces_only_its_hour(spark, scratch):
     assert day == [(5, "g line\r"), (5, "new"), (6, "other hour")]
 
 
+def test_archive_starts_a_file_every_ten_seconds(spark, scratch):
+    # Made-up lines that name their own roll: two each in all 360 rolls of two neighbouring hours.
+    start = F.lit("2025-06-01T22:00:00Z").cast("timestamp")
+    lines = spark.range(2 * 2 * archive.ROLLS_PER_HOUR).select(
+        F.col("id").alias("line_id"),
+        F.timestamp_millis(F.unix_millis(start) + F.col("id") * 5000).alias("arrival_time"),
+        F.floor(F.col("id") / 2).cast("string").alias("line"),
+    )
+    root = f"{scratch}/rolled"
+    archive.write_archive(archive.archive_rows(lines), root)
+    per_file = spark.read.text(root).groupBy(F.input_file_name()).agg(F.countDistinct("value").alias("rolls"), F.count("*").alias("lines"))
+    assert {(r.rolls, r["lines"]) for r in per_file.collect()} == {(1, 2)}
+    assert per_file.count() == 2 * archive.ROLLS_PER_HOUR
+
+
 def test_archive_round_trip_keeps_lines_verbatim(spark, scratch):
     # Made-up received lines: blank, repeated, junk and a trailing carriage return.
     t = _ts("2025-06-01T23:59:55")
