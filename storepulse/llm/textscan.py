@@ -20,6 +20,9 @@ SLICE_CODES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+#: A prime of 31 bits. Sums modulo a power of two alone are the same for some patterned texts, such as Thue-Morse words.
+_PRIME = (1 << 31) - 1
+_PRIME_FACTOR = 1_220_703_125
 
 
 class Words(NamedTuple):
@@ -45,13 +48,36 @@ def _powers(factor: int, size: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
+@cache
+def _prime_powers(size: int) -> np.ndarray:
+    powers = np.ones(size, dtype=np.uint32)
+    done = 1
+    while done < size:
+        step = np.uint64(pow(_PRIME_FACTOR, done, _PRIME))
+        powers[done : 2 * done] = powers[: min(done, size - done)] * step % np.uint64(_PRIME)
+        done *= 2
+    return powers
+
+
+def _prime_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, room: int) -> np.ndarray:
+    """Sum of every span's values, weighted by powers modulo the prime that count from the span's start."""
+    prime, powers = np.uint64(_PRIME), _prime_powers(room)
+    weighted = (values & prime) * powers[: len(values)]
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum((weighted & prime) + (weighted >> np.uint64(31)), dtype=np.uint64, out=total[1:])
+    # Powers from the far end bring all spans to one place, and a constant brings that to the start.
+    level = (total[ends] - total[starts]) % prime * powers[room - 1 - starts] % prime
+    return level * np.uint64(pow(_PRIME_FACTOR, 1 - room, _PRIME)) % prime
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of every span of ``values`` (uint64); equal spans hash alike wherever they lie."""
     room = max(SLICE_CODES, 1 << int(len(values)).bit_length())
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * _powers(_MULTIPLIER, room)[: len(values)], dtype=np.uint64, out=total[1:])
     sums = (total[ends] - total[starts]) * _powers(_INVERSE, room)[starts]
-    return mix(sums + (ends - starts).astype(np.uint64))
+    lengths = (ends - starts).astype(np.uint64)
+    return mix(sums + mix(_prime_sums(values, starts, ends, room) + (lengths << np.uint64(31))))
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -20,7 +20,7 @@ from storepulse.llm.main_text import extract, extract_main_text
 from storepulse.llm.ngram_join import Similarity, likely_in, ngram_sets, signatures, similar_groups
 from storepulse.llm.pretokens import PretokenEncoder, tokenizer_settings
 from storepulse.llm.quality import score_quality
-from storepulse.llm.textscan import text_slices
+from storepulse.llm.textscan import span_hashes, text_slices
 from storepulse.llm.token_counts import count_tokens
 from storepulse.llm.vector_links import link_vectors
 
@@ -57,6 +57,20 @@ def test_pretokens_give_the_library_s_ids(settings, texts):
     assert got == [encoded(settings, text) for text in texts]
 
 
+def test_patterned_words_keep_their_own_ids(settings):
+    # Thue-Morse words: their sums of letters, weighted by powers of any odd number, agree modulo 2 to the 64.
+    turns = [i.bit_count() % 2 for i in range(1024)]
+    texts = ["".join("ab"[turn ^ other] for turn in turns) for other in (0, 1)]
+    plain = Tokenizer.from_str(settings)
+    ids = np.concatenate([own for own, _ in PretokenEncoder(settings).encode(pa.array(texts))])
+    assert ids.tolist() == [x for text in texts for x in plain.encode(text, add_special_tokens=False).ids]
+    starts = np.array([0, 1024])
+    codes = np.frombuffer("".join(texts).encode(), np.uint8).astype(np.uint64)
+    one, other = span_hashes(codes, starts, starts + 1024)
+    later = span_hashes(np.append(np.ones(1 << 20, np.uint64), codes), starts + (1 << 20), starts + (1 << 20) + 1024)
+    assert one != other and later.tolist() == [one, other]
+
+
 def test_token_files_round_trip(spark, scratch, settings, documents):
     token_files.write_token_files(documents, f"file://{scratch}/ids", settings, 2, rows_per_shard=50, ids_per_file=4000)
     rows = sorted(token_files.read_token_files(spark, f"file://{scratch}/ids").collect(), key=lambda r: r.start)
