@@ -2,6 +2,7 @@
 table and the backfill archive."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,6 +187,35 @@ def test_archive_starts_a_file_every_ten_seconds(spark, scratch):
     assert per_file.count() == 2 * archive.ROLLS_PER_HOUR
 
 
+def test_rewritten_hour_holds_only_its_new_rolls(spark, scratch):
+    # Made-up received lines; a roll of five lines reaches its file in three parts.
+    t, root = _ts("2025-06-01T22:00:00"), f"{scratch}/raw"
+
+    def write(seconds):
+        rows = [(k, t + dt.timedelta(seconds=second), f"line {k}") for k, second in enumerate(seconds)]
+        archive.write_archive(archive.archive_rows(spark.createDataFrame(rows, "line_id long, arrival_time timestamp, line string")), root)
+
+    def files(hour):
+        folder = Path(root, "year=2025", "month=06", "day=01", f"hour={hour}")
+        return {p.name: p.read_text() for p in folder.iterdir() if p.name[0] not in "._"}
+
+    start = int(t.timestamp() * 1000)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        write([1, 2, 3, 4, 5, 15, 3600])
+        assert files(22) == {
+            f"events-{start}.txt": "line 0\nline 1\nline 2\nline 3\nline 4\n",
+            f"events-{start + 10_000}.txt": "line 5\n",
+        }
+        write([25])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert files(22) == {f"events-{start + 20_000}.txt": "line 0\n"}
+    assert files(23) == {f"events-{start + 3_600_000}.txt": "line 6\n"}
+    assert [p.name for p in Path(root).iterdir() if p.name[0] not in "._"] == ["year=2025"]
+    assert not list(Path(root).glob("_staging*"))
+
+
 def test_archive_round_trip_keeps_lines_verbatim(spark, scratch):
     # Made-up received lines: blank, repeated, junk and a trailing carriage return.
     t = _ts("2025-06-01T23:59:55")
