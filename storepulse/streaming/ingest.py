@@ -113,15 +113,28 @@ def archived_lines_with_ids(archived: DataFrame, delivered: DataFrame) -> DataFr
     """The archive's lines with the ids of the delivered records (``line_id``, ``arrival_time``, ``line``).
 
     The archive must hold every delivered text in its arrival folder exactly as
-    often as it was delivered; otherwise this is an error. Digests stand for
-    the texts, so no line crosses a shuffle.
+    often as it was delivered; otherwise this is an error. Totals of the texts'
+    digests are compared for each hour, so that only these cross a shuffle. The
+    texts that differ are counted one by one only if an hour's totals do.
     """
     rows = delivered.select("line_id", *utc_folder_parts(F.col("arrival_time")), "line")
     digest = F.sha2("line", 256).alias("digest")
     copies = archived.select(*HOUR_PARTS, digest, F.lit(1).alias("n")).unionByName(
         rows.select(*HOUR_PARTS, digest, F.lit(-1).alias("n"))
     )
+    if differing_hours(copies).isEmpty():
+        return rows
     differing = copies.groupBy(*HOUR_PARTS, "digest").agg(F.sum("n").alias("n")).where("n != 0").count()
-    if differing:
-        raise ValueError(f"{differing} texts are not in the archive as often as they were delivered")
-    return rows
+    raise ValueError(f"{differing} texts are not in the archive as often as they were delivered")
+
+
+def differing_hours(copies: DataFrame) -> DataFrame:
+    """Hours in which the copies of the digests, ``n`` each, do not cancel out.
+
+    128 bits of each digest are summed in four parts, which cannot overflow.
+    """
+    halves = [F.xxhash64("digest"), F.xxhash64("digest", F.lit(1))]
+    parts = [part for half in halves for part in (F.shiftright(half, 32), half.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    sums = [F.sum(F.col("n") * part).alias(f"part_{k}") for k, part in enumerate(parts)]
+    totals = copies.groupBy(*HOUR_PARTS).agg(F.sum("n").alias("n"), *sums)
+    return totals.where("n != 0 OR part_0 != 0 OR part_1 != 0 OR part_2 != 0 OR part_3 != 0").select(*HOUR_PARTS)

@@ -148,3 +148,20 @@ def test_archive_check_sees_a_lost_copy(spark):
     assert sorted(r.line_id for r in found.collect()) == [1, 2, 3]
     with pytest.raises(ValueError, match="1 texts"):
         ingest.archived_lines_with_ids(spark.createDataFrame(kept[1:], schema), delivered)
+
+
+def test_archived_hours_are_compared_by_totals(spark):
+    # Made-up texts: one sits in the wrong hour, one is there twice in place of another, all others match.
+    digest = "sha2(concat('text ', id), 256)"
+    right = spark.range(200).selectExpr("'2025' year", "'06' month", "'01' day", "cast(id % 4 + 10 as string) hour", f"{digest} digest", "-1 n")
+
+    def found(moved):
+        kept = right.selectExpr("year", "month", "day", "hour", "digest", "1 n")
+        copies = kept.where(f"digest != {digest.replace('id', str(moved[0]))}").unionByName(
+            spark.range(1).selectExpr("'2025' year", "'06' month", "'01' day", f"'{moved[2]}' hour", f"{digest.replace('id', str(moved[1]))} digest", "1 n")
+        )
+        return sorted(r.hour for r in ingest.differing_hours(copies.unionByName(right)).collect())
+
+    assert found((4, 4, 10)) == []
+    assert found((4, 4, 11)) == ["10", "11"]
+    assert found((4, 8, 10)) == ["10"]
