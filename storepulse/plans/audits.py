@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import metrics, windows
+from storepulse.operators import metrics
 from storepulse.plans import daily, trends
 from storepulse.sources import alert_store
 from storepulse.sources.storage import new_folder
@@ -100,10 +100,10 @@ def audit_live_alerts(spark: SparkSession, data_dir: str, store_dir: str) -> Dat
     Per alert of the whole archive: its count there, the count of events that
     were on time, and the stored count (null if the store lacks the alert).
     """
-    alerts = trends.closed_window_alerts(spark, data_dir).select("row_key", F.col("count").alias("batch_count"))
-    on_time = trends.trend_counts_on_time(spark, data_dir).select(
-        windows.alert_row_key(F.col("product_id"), F.col("window_end")).alias("row_key"), F.col("count").alias("on_time_count")
-    )
+    arrived = trends.arrived_events(spark, data_dir)
+    window = ["product_id", "window_start", "window_end"]
+    alerts = trends.closed_window_alerts(spark, data_dir, arrived).withColumnRenamed("count", "batch_count")
+    on_time = trends.trend_counts_on_time(spark, data_dir, arrived).withColumnRenamed("count", "on_time_count")
     stored = alert_store.read_store(spark, store_dir).select("row_key", F.col("count").alias("store_count"))
-    compared = alerts.join(on_time, "row_key", "left").join(stored, "row_key", "left")
+    compared = alerts.join(on_time, window, "left").join(stored, "row_key", "left")
     return compared.select("row_key", "store_count", F.coalesce("on_time_count", F.lit(0)).alias("on_time_count"), "batch_count")

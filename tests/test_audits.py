@@ -2,12 +2,14 @@
 
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from storepulse.functions.events import EVENT_FIELDS
-from storepulse.plans import audits, curation, daily, events, publish
-from storepulse.sources import warehouse
+from storepulse.plans import audits, curation, daily, events, publish, trends
+from storepulse.sources import alert_store, warehouse
+from storepulse.sources.storage import shared_root
 from storepulse.sources.tables import archive_lines, backfill_lines, event_lines, read_table
 
 
@@ -90,3 +92,19 @@ def test_curated_events(spark, small_dir, scratch):
         assert row.unit_price == (None if source.unit_price is None else float(source.unit_price))
     dates = spark.read.parquet(f"{scratch}/curated/events")
     assert dates.where(F.date_format("event_time", "yyyy-MM-dd") != F.col("event_date").cast("string")).isEmpty()
+
+
+def test_live_audit_decodes_the_lines_once(spark, small_dir, scratch):
+    def decoded():
+        return {p.name for p in Path(shared_root(spark)).glob("engagement-events-*")}
+
+    before = decoded()
+    alert_store.create_store(spark, f"{scratch}/store")
+    rows = audits.audit_live_alerts(spark, small_dir, f"{scratch}/store").collect()
+    assert len(decoded() - before) == 1
+    on_time = trends.trend_counts_on_time(spark, small_dir)
+    counts = {(r.product_id, r.window_end): r["count"] for r in on_time.collect()}
+    alerts = {r.row_key: r for r in trends.closed_window_alerts(spark, small_dir).collect()}
+    assert {r.row_key: (r.store_count, r.on_time_count, r.batch_count) for r in rows} == {
+        key: (None, counts.get((r.product_id, r.window_end), 0), r["count"]) for key, r in alerts.items()
+    }
